@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions import codes, dates
@@ -55,15 +55,27 @@ def new_batches(raw: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
             .drop("__batch"))
 
 
-def standardize_claims(raw: DataFrame) -> DataFrame:
+def row_fingerprint() -> Column:
+    """MD5 of the 32 raw fields joined by '|' (null as empty): a repeatable tie-breaker.
+
+    Among differing rows of one person, week and batch, the one with the
+    largest fingerprint is kept, so every run and engine keeps the same row.
+    """
+    from caseload.sources.files import RAW_CLAIM_COLUMNS
+    return F.md5(F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in RAW_CLAIM_COLUMNS]))
+
+
+def standardize_claims(raw: DataFrame, fingerprint: bool = False) -> DataFrame:
     """Cast, rename and recode raw claim rows; one output row per input row.
 
     Dates parse from their delivered patterns, codes and money become int,
     flags become 1/0, the county code is zero-padded to three characters and
     text fields are cut to their kept lengths.  Unparseable values are null.
+    With `fingerprint` the raw row's fingerprint is kept for deduplication.
     """
     i = codes.to_int
-    return raw.select(
+    extra = [row_fingerprint().alias("row_fingerprint")] if fingerprint else []
+    return raw.select(*extra,
         F.col("social_security_number").alias("ssn"),
         F.col("claimant_id_number").try_cast("bigint").alias("id_number"),
         dates.parse_compact_date("week_end_date").alias("week_end_date"),
@@ -106,7 +118,9 @@ def dedupe_claims(std: DataFrame, key: Sequence[str] = ("ssn", "week_end_date"),
 
     Adds `certification_order` (newest week first among a person's rows of
     one batch) and `claim_sequence` (oldest week first among a person's rows
-    of one filing), both counted before deduplication, so repeats leave gaps.
+    of one filing), both counted before deduplication, so repeats leave gaps;
+    tied rows share the lower number.  Differing rows of the winning batch
+    are decided by `row_fingerprint` when present.
     The rows are shuffled once on the person; the three windows all refine
     that partitioning, so no further exchange is needed.  A person's rows
     number in the hundreds at most, so no window partition grows with the
@@ -117,13 +131,14 @@ def dedupe_claims(std: DataFrame, key: Sequence[str] = ("ssn", "week_end_date"),
     by_person = std.repartition(entity)
     cert_w = Window.partitionBy(entity, batch).orderBy(F.col(period).desc_nulls_last())
     seq_w = Window.partitionBy(entity, "date_filed").orderBy(F.col(period).asc_nulls_last())
-    pick_w = Window.partitionBy(*key).orderBy(F.col(batch).desc_nulls_last())
+    tie = [F.col("row_fingerprint").desc()] if "row_fingerprint" in std.columns else []
+    pick_w = Window.partitionBy(*key).orderBy(F.col(batch).desc_nulls_last(), *tie)
     return (by_person
-            .withColumn("certification_order", F.row_number().over(cert_w))
-            .withColumn("claim_sequence", F.row_number().over(seq_w))
+            .withColumn("certification_order", F.rank().over(cert_w))
+            .withColumn("claim_sequence", F.rank().over(seq_w))
             .withColumn("__pick", F.row_number().over(pick_w))
             .where(F.col("__pick") == 1)
-            .drop("__pick"))
+            .drop("__pick", "row_fingerprint"))
 
 
 def benefit_calendar(df: DataFrame, year_end: str = "byr_end_date", period: str = "week_end_date") -> DataFrame:
@@ -148,7 +163,7 @@ def clean_claims(raw: DataFrame, occupations: DataFrame, as_of: str | None = Non
     (latest batch wins), adds the benefit calendar and occupation group and
     stamps the load date.
     """
-    std = standardize_claims(new_batches(raw, loaded))
+    std = standardize_claims(new_batches(raw, loaded), fingerprint=True)
     panel = dedupe_claims(std)
     panel = benefit_calendar(panel)
     panel = attach_occupation(panel, occupations)

@@ -50,6 +50,11 @@ def weekly_claimants_by_demographic(spark: SparkSession, data_dir: str) -> DataF
     return X.period_counts(long, ["attribute", "label"]).select("week_end_date", "attribute", "label", "n_people")
 
 
+def check_weekly_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of the cross-section: rows, distinct people and whether they agree."""
+    return X.check_grain(I.stock_rows(spark, data_dir)).select("week_end_date", "n_rows", "n_people", "same_grain")
+
+
 def weekly_mean_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean benefit paid per week (null when any payment is missing) and row count."""
     return X.period_means(I.stock_rows(spark, data_dir), "total_pay").select("week_end_date", "mean_pay", "n_rows")

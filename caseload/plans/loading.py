@@ -54,7 +54,7 @@ def standardize_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_claim_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person and week, latest batch winning, with the two sequence numbers."""
-    std = ingest.standardize_claims(ingest.new_batches(_raw(spark, data_dir)))
+    std = ingest.standardize_claims(ingest.new_batches(_raw(spark, data_dir)), fingerprint=True)
     return ingest.dedupe_claims(std).select("ssn", "week_end_date", "certification_week", "certification_order",
                                             "claim_sequence", "total_pay", "payment_type")
 

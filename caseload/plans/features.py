@@ -94,13 +94,29 @@ def training_rows(spark, d):
         "ssn", "cohort", "label", "entry_week", *CATEGORICAL_FEATURES, *[f"{c}_scaled" for c in NUMERIC_FEATURES])
 
 
+TRAINING_INPUTS = ["claim_certifications", "occupation_codes", "wage_records", "industry_groups", "daily_spend"]
+
+
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model table: label, seven categorical and six scaled numeric features per member."""
-    return training_rows(spark, data_dir)
+    """The model table: label, seven categorical and six scaled numeric features per member.
+
+    Written once to shared storage and reused by every model fit; the
+    missing counts of prior wages before and after imputation are written
+    beside it.
+    """
+    def build():
+        from caseload.operators.relational import null_profile
+        snap = snapshot(spark, data_dir)
+        before = null_profile(snap.select("wages_2019")).withColumn("stage", F.lit("before_imputation"))
+        after = null_profile(imputed(spark, data_dir, snap).select(F.col("wages_2019_filled").alias("wages_2019"))) \
+            .withColumn("stage", F.lit("after_imputation"))
+        I.published(spark, data_dir, "missing-counts", TRAINING_INPUTS, lambda: before.unionByName(after))
+        return training_rows(spark, data_dir)
+    return I.published(spark, data_dir, "training-table", TRAINING_INPUTS, build)
 
 
 def dummy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """People per level of each categorical input and of the label, in training and test sets."""
-    rows = training_rows(spark, data_dir).withColumn(
+    rows = training_table(spark, data_dir).withColumn(
         "split", F.when(F.col("cohort") == "cohort1", "train").otherwise("test"))
     return M.dummy_counts(rows, CATEGORICAL_FEATURES + ["label"], "split")

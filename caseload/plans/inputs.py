@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.operators import cohort, cross_section, ingest
-from caseload.sources.files import read_table
+from caseload.session import new_work_dir
+from caseload.sources.files import read_table, table_path
 
 # Study settings of the published analysis.
 HOME_STATE = "52"
@@ -31,10 +35,52 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def panel(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+# Derived tables already written in this Spark application, by input signature.
+_PUBLISHED: dict[tuple, str] = {}
+
+
+def _signature(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> tuple:
+    """Size and modification time of every input file, so changed inputs are rebuilt."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for t in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
+        fs = path.getFileSystem(conf)
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            st = it.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def published(spark: SparkSession, data_dir: str, name: str, tables: Sequence[str],
+              build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+    """A derived table written once per application to the shared folder and read back.
+
+    Later jobs of the same application over unchanged inputs read the
+    written table instead of rebuilding it, as analysts query a published
+    analysis table; lineage is cut at the write.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name,
+           _signature(spark, data_dir, tables))
+    path = _PUBLISHED.get(key)
+    if path is None:
+        path = new_work_dir(spark, f"published-{name}")
+        df = build()
+        if partition_by is not None:
+            df = df.repartition(partition_by)
+        df.write.mode("errorifexists").parquet(path)
+        _PUBLISHED[key] = path
+    return spark.read.parquet(path)
+
+
+def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned panel (one row per person and week), without surrogate keys."""
-    return ingest.clean_claims(table(spark, data_dir, "claim_certifications"),
-                               table(spark, data_dir, "occupation_codes"), as_of)
+    return published(spark, data_dir, "panel", ["claim_certifications", "occupation_codes"],
+                     lambda: ingest.clean_claims(table(spark, data_dir, "claim_certifications"),
+                                                 table(spark, data_dir, "occupation_codes")),
+                     partition_by="ssn")
 
 
 def loaded_wages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +88,8 @@ def loaded_wages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_wages(spark: SparkSession, data_dir: str, year: int = WAGE_YEAR) -> DataFrame:
-    return ingest.annual_wages(loaded_wages(spark, data_dir), year)
+    return published(spark, data_dir, f"wages-{year}", ["wage_records"],
+                     lambda: ingest.annual_wages(loaded_wages(spark, data_dir), year))
 
 
 def analysis_rows(spark: SparkSession, data_dir: str, with_wages: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.operators import cohort as C
+from caseload.operators import cross_section as X
 from caseload.operators import disclosure as D
 from caseload.operators.crosswalks import attach_industry, attach_region, drop_unknown_industry
 from caseload.plans import inputs as I
@@ -44,6 +45,16 @@ def exit_curve_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.exit_curve(rows, ["region"])
 
 
+def exit_curve_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-cohort exit curves per age band at entry, each band over its own size.
+
+    A person's band is taken at their entry week; people without a
+    plausible age (14-99) are left out.
+    """
+    rows = X.with_age_band(I.first_cohort(spark, data_dir), at="byr_start_week")
+    return C.exit_curve(rows, ["age_band"])
+
+
 def top_exit_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exit curves of the five industry groups largest at week 1."""
     curves = exit_curve_by_industry(spark, data_dir)

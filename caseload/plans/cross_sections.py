@@ -38,6 +38,12 @@ def weekly_claimants_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.period_counts(_region_rows(spark, data_dir), ["region"]).select("week_end_date", "region", "n_people")
 
 
+def weekly_claimants_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct claimants per week and occupation major group (null group for unmapped codes)."""
+    return X.period_counts(I.stock_rows(spark, data_dir), ["occupation_code"]) \
+        .select("week_end_date", "occupation_code", "n_people")
+
+
 def weekly_claimants_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct claimants per week and age band; implausible or missing ages left out."""
     rows = X.with_age_band(I.stock_rows(spark, data_dir))

@@ -417,6 +417,9 @@ SELECT week_end_date, CASE WHEN age <= 24 THEN '14-24' WHEN age <= 34 THEN '25-3
   count(DISTINCT ssn) AS n_people
 FROM aged WHERE age BETWEEN 14 AND 99 GROUP BY 1, 2""")
 
+WEEKLY_CLAIMANTS_BY_OCCUPATION_SQL = _with(ANALYSIS_CTE, """
+SELECT week_end_date, occupation_code, count(DISTINCT ssn) AS n_people FROM stock GROUP BY 1, 2""")
+
 WEEKLY_CLAIMANTS_BY_DEMOGRAPHIC_SQL = _with(ANALYSIS_CTE, f""",
 long AS (
   SELECT ssn, week_end_date, 'gender' AS attribute, {_labels('gender')} AS label FROM stock
@@ -602,6 +605,18 @@ region_cohort AS (
 
 _REGION_CURVE = "WITH " + COHORT_CTE.strip() + _REGION_COHORT + _curve("region_cohort", "region")
 
+_AGE_COHORT = """,
+age_cohort AS (
+  SELECT *, CASE WHEN age <= 24 THEN '14-24' WHEN age <= 34 THEN '25-34' WHEN age <= 44 THEN '35-44'
+    WHEN age <= 54 THEN '45-54' WHEN age <= 64 THEN '55-64' ELSE '65-99' END AS age_band
+  FROM (SELECT *, CAST(trunc(date_diff('day', birth_date, byr_start_week) / 365.25) AS INTEGER) AS age
+        FROM first_cohort)
+  WHERE age BETWEEN 14 AND 99
+)"""
+
+EXIT_CURVE_BY_AGE_BAND_SQL = ("WITH " + COHORT_CTE.strip() + _AGE_COHORT + _curve("age_cohort", "age_band") + """
+SELECT age_band, week_number, claimant_count, cohort_start_pop, stay_pct, 1 - stay_pct AS exit_pct FROM curve""")
+
 EXIT_CURVE_BY_REGION_SQL = _REGION_CURVE + """
 SELECT region, week_number, claimant_count, cohort_start_pop, stay_pct, 1 - stay_pct AS exit_pct FROM curve"""
 
@@ -756,6 +771,8 @@ ORACLE_SQL = {
     "weekly_claimants_by_industry": WEEKLY_CLAIMANTS_BY_INDUSTRY_SQL,
     "weekly_claimants_by_region": WEEKLY_CLAIMANTS_BY_REGION_SQL,
     "weekly_claimants_by_age_band": WEEKLY_CLAIMANTS_BY_AGE_BAND_SQL,
+    "weekly_claimants_by_occupation": WEEKLY_CLAIMANTS_BY_OCCUPATION_SQL,
+    "exit_curve_by_age_band": EXIT_CURVE_BY_AGE_BAND_SQL,
     "weekly_claimants_by_demographic": WEEKLY_CLAIMANTS_BY_DEMOGRAPHIC_SQL,
     "weekly_mean_pay": WEEKLY_MEAN_PAY_SQL,
     "weekly_mean_pay_by_industry": WEEKLY_MEAN_PAY_BY_INDUSTRY_SQL,

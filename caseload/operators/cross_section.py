@@ -117,7 +117,8 @@ def approx_period_counts(rows: DataFrame, entity: str = "ssn", period: str = "we
     periods keep the one-pass sketch.
     """
     approx = rows.groupBy(period).agg(F.approx_count_distinct(entity, rsd).alias("__approx"))
-    small = sized_broadcast(approx.where(F.col("__approx") < exact_below).select(period))
+    # One row per period at most: bounded by the calendar, not by the data.
+    small = F.broadcast(approx.where(F.col("__approx") < exact_below).select(period))
     exact = (rows.join(small, period, "left_semi").groupBy(period)
              .agg(F.count_distinct(entity).alias("__exact")))
     return (approx.join(exact, period, "left")

@@ -33,9 +33,13 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.label_balance(duration_labels(spark, data_dir)).select("cohort", "label", "n", "share")
 
 
+SNAPSHOT_INPUTS = ["claim_certifications", "occupation_codes", "wage_records", "industry_groups"]
+
+
 def snapshot(spark, d):
-    return M.entity_snapshot(repaired_rows(spark, d, with_wages=True), I.table(spark, d, "industry_groups"),
-                             I.HORIZON)
+    """Person snapshots of both cohorts, written once and reused by the feature and scoring jobs."""
+    return I.published(spark, d, "snapshot", SNAPSHOT_INPUTS, lambda: M.entity_snapshot(
+        repaired_rows(spark, d, with_wages=True), I.table(spark, d, "industry_groups"), I.HORIZON))
 
 
 def claimant_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def impute_prior_wages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rows(spark, d):
     """Snapshot with imputed wages and lags (people without area data dropped), then scaled."""
-    snap = imputed(spark, d)
+    snap = imputed(spark, d, snapshot(spark, d))
     snap = snap.withColumn("wages_2019", F.col("wages_2019_filled"))
     with_lags = lagged(spark, d, snap)
     return M.standardize_by(with_lags, NUMERIC_FEATURES, "cohort")
@@ -94,7 +98,7 @@ def training_rows(spark, d):
         "ssn", "cohort", "label", "entry_week", *CATEGORICAL_FEATURES, *[f"{c}_scaled" for c in NUMERIC_FEATURES])
 
 
-TRAINING_INPUTS = ["claim_certifications", "occupation_codes", "wage_records", "industry_groups", "daily_spend"]
+TRAINING_INPUTS = SNAPSHOT_INPUTS + ["daily_spend"]
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:

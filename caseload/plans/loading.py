@@ -115,9 +115,16 @@ def _loaded_store(spark, data_dir, name):
 
 
 def load_quarterly_wages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full wage reload into the same store as the claims, sharing its key map."""
-    store = _loaded_store(spark, data_dir, "wages")
-    return store.wages().select("year", "quarter", "ssn", "ssn_id", "empr_no", "wage", "date_updated")
+    """Full wage reload into a claim store whose key map already holds the claimants.
+
+    The claim hashes enter the key map first, as the weekly claims load
+    does, so a person in both files keeps the id the claims load uses.
+    """
+    store = ClaimStore(spark, new_work_dir(spark, "wages"))
+    store.extend_key_map(ingest.new_batches(_raw(spark, data_dir))
+                         .select(F.col("social_security_number").alias("ssn")))
+    return store.load_wages(I.table(spark, data_dir, "wage_records")) \
+        .select("year", "quarter", "ssn", "ssn_id", "empr_no", "wage", "date_updated")
 
 
 def wage_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,3 +79,13 @@ def epi_week(c: ColumnOrName) -> Column:
 def load_stamp(as_of: str | None = None) -> Column:
     """Date of the load: today, or a fixed date for repeatable runs."""
     return F.current_date() if as_of is None else F.lit(as_of).cast("date")
+
+
+def shift_date(c: ColumnOrName, years: int = 0, days: int = 0) -> Column:
+    """Calendar arithmetic: whole years (end of month clamps, 29 Feb -> 28 Feb), then days."""
+    return F.date_add(F.add_months(_col(c), 12 * years), days)
+
+
+def date_from_parts(y: ColumnOrName, m: ColumnOrName, d: ColumnOrName) -> Column:
+    """Date from year, month and day integers."""
+    return F.make_date(_col(y), _col(m), _col(d))

@@ -89,6 +89,61 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*renamed.values())
 
 
+def not_in_subquery(df: DataFrame, other: DataFrame, col: str, other_col: str) -> DataFrame:
+    """SQL `col NOT IN (SELECT other_col ...)`: a single null in `other` empties the result.
+
+    Planned by Spark as a null-aware anti join.
+    """
+    spark = df.sparkSession
+    left, right = f"__l_{id(df)}", f"__r_{id(other)}"
+    df.createOrReplaceTempView(left)
+    other.select(F.col(other_col).alias("__v")).createOrReplaceTempView(right)
+    return spark.sql(f"SELECT * FROM {left} WHERE `{col}` NOT IN (SELECT __v FROM {right})")
+
+
+def first_per_key(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per key: the first in `order` (which should end with a unique column)."""
+    from pyspark.sql import Window
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+
+
+def group_stat_column(df: DataFrame, by: Sequence[str], agg: Column, name: str) -> DataFrame:
+    """Put a group statistic on every row of the group.
+
+    The statistic is aggregated once per group (map-side partial
+    aggregation) and joined back, rather than computed in a window that
+    sends a whole large group to one task.
+    """
+    stats = df.groupBy(*by).agg(agg.alias(name))
+    return join_null_safe(df, stats, list(by), "left")
+
+
+def pivot_wide(df: DataFrame, ids: Sequence[str], names: str, values: str, levels: Sequence) -> DataFrame:
+    """Long to wide with the listed levels as columns (first value per cell)."""
+    return df.groupBy(*ids).pivot(names, list(levels)).agg(F.first(values))
+
+
+def ratio(num: Column, den: Column, digits: int | None = None, complement: bool = False) -> Column:
+    """num / den, null for a zero or null denominator; optional 1 - x and half-even rounding."""
+    r = F.try_divide(num.cast("double"), den.cast("double"))
+    r = F.when(den != 0, r)
+    if complement:
+        r = F.lit(1.0) - r
+    return F.bround(r, digits) if digits is not None else r
+
+
+def format_label(c: Column, kind: str) -> Column:
+    """Chart labels: 'percent' (12.5%), 'thousands' (12,345) or 'month_day' (Mar 28)."""
+    if kind == "percent":
+        return F.format_string("%.1f%%", F.bround(c * 100, 1))
+    if kind == "thousands":
+        return F.format_number(c, 0)
+    if kind == "month_day":
+        return F.date_format(c, "MMM d")
+    raise ValueError(f"unknown label kind {kind!r}")
+
+
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """1-based row number over a small, already aggregated table (no partition key).
 

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions import dates
-from caseload.functions.hashing import random_score
-from caseload.operators import ingest, relational
-from caseload.operators.ranking import global_rank
+from caseload.operators import ingest, relational, sampling
 from caseload.operators.store import ClaimStore
 from caseload.plans import inputs as I
 from caseload.session import new_work_dir
@@ -151,24 +149,10 @@ def build_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
-def sample_entities(rows: DataFrame, fraction: float, seed: int, entity: str = "ssn") -> DataFrame:
-    """All rows of the first round(n x fraction) people in a seeded MD5 order.
-
-    People are numbered with the range-partitioned global rank, never in a
-    single task, and selected with a semi join.
-    """
-    people = rows.select(entity).distinct()
-    ranked = global_rank(people, [random_score(entity, seed).asc(), F.col(entity).asc()], "sample_rank")
-    n = people.agg(F.count(F.lit(1)).alias("__n"))
-    m = n.select(F.bround(F.col("__n") * F.lit(float(fraction)), 0).cast("bigint").alias("__m"))
-    chosen = ranked.crossJoin(F.broadcast(m)).where(F.col("sample_rank") <= F.col("__m")).select(entity)
-    return rows.join(chosen, entity, "left_semi")
-
-
 def sample_claimants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 1% sample of people from the analysis table, all their rows; written and checked."""
     rows = I.analysis_rows(spark, data_dir, with_wages=True)
-    sample = sample_entities(rows, 0.01, I.SEED).select("ssn", "week_end_date", "total_pay", "wages_2019")
+    sample = sampling.sample_entities(rows, 0.01, I.SEED).select("ssn", "week_end_date", "total_pay", "wages_2019")
     path = new_work_dir(spark, "sample")
     sample.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)

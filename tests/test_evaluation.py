@@ -75,3 +75,21 @@ def test_baseline_comparison_has_three_rankings(spark):
 def test_pr_curve_grid(spark):
     curve = E.pr_curve(E.precision_recall(scored_example(spark)), 100).collect()
     assert len(curve) == 91 and min(r["rank"] for r in curve) == 1
+
+
+def test_sample_takes_an_exact_share_of_whole_people(spark):
+    from caseload.operators.sampling import sample_entities
+    rows = [(f"p{i:03d}", w) for i in range(250) for w in range(3)]
+    df = spark.createDataFrame(rows, "ssn string, w int")
+    s = sample_entities(df, 0.02, 42).collect()
+    people = {r["ssn"] for r in s}
+    assert len(people) == 5 and len(s) == 15
+    import hashlib
+    expect = sorted((hashlib.md5(f"42:p{i:03d}".encode()).hexdigest(), f"p{i:03d}") for i in range(250))[:5]
+    assert people == {p for _, p in expect}
+
+
+def test_nth_row(spark):
+    from caseload.operators.ranking import nth_row
+    df = scored_example(spark)
+    assert [r["ssn"] for r in nth_row(df, E.score_order(), 4).collect()] == ["p03"]

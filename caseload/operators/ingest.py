@@ -121,24 +121,37 @@ def dedupe_claims(std: DataFrame, key: Sequence[str] = ("ssn", "week_end_date"),
     of one filing), both counted before deduplication, so repeats leave gaps;
     tied rows share the lower number.  Differing rows of the winning batch
     are decided by `row_fingerprint` when present.
-    The rows are shuffled once on the person; the three windows all refine
-    that partitioning, so no further exchange is needed.  A person's rows
-    number in the hundreds at most, so no window partition grows with the
-    table.
+
+    Exact copies are first collapsed by an aggregation whose partial step
+    runs before any shuffle, keeping each row's number of copies, so a
+    group of copies holding a large share of the file never lands whole in
+    one task.  The distinct rows are then shuffled once on the person; the
+    three windows all refine that partitioning.  A person's distinct rows
+    are bounded by weeks times batches, so no window partition grows with
+    the table.  Positions count copies: a row's position is one plus the
+    copies of all rows strictly before it in the window's order.
     """
     entity = key[0]
     period = key[1]
-    by_person = std.repartition(entity)
-    cert_w = Window.partitionBy(entity, batch).orderBy(F.col(period).desc_nulls_last())
-    seq_w = Window.partitionBy(entity, "date_filed").orderBy(F.col(period).asc_nulls_last())
+    copies = std.groupBy(*std.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    by_person = copies.repartition(entity)
+    upto = (Window.unboundedPreceding, Window.currentRow)
+
+    def position(part, order):
+        w = Window.partitionBy(*part).orderBy(order)
+        # Same partitioning and order for both frames, so Spark sorts once.
+        before_and_peers = F.sum("__copies").over(w.rangeBetween(*upto))
+        peers = F.sum("__copies").over(w.rangeBetween(Window.currentRow, Window.currentRow))
+        return (before_and_peers - peers + 1).cast("int")
+
     tie = [F.col("row_fingerprint").desc()] if "row_fingerprint" in std.columns else []
     pick_w = Window.partitionBy(*key).orderBy(F.col(batch).desc_nulls_last(), *tie)
     return (by_person
-            .withColumn("certification_order", F.rank().over(cert_w))
-            .withColumn("claim_sequence", F.rank().over(seq_w))
+            .withColumn("certification_order", position([entity, batch], F.col(period).desc_nulls_last()))
+            .withColumn("claim_sequence", position([entity, "date_filed"], F.col(period).asc_nulls_last()))
             .withColumn("__pick", F.row_number().over(pick_w))
             .where(F.col("__pick") == 1)
-            .drop("__pick", "row_fingerprint"))
+            .drop("__pick", "__copies", "row_fingerprint"))
 
 
 def benefit_calendar(df: DataFrame, year_end: str = "byr_end_date", period: str = "week_end_date") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions import dates
-from caseload.operators.relational import join_null_safe, sized_broadcast
+from caseload.operators.relational import join_null_safe
 
 
 def new_regular_claims(df: DataFrame) -> DataFrame:
@@ -44,14 +44,15 @@ def exit_curve(rows: DataFrame, by: Sequence[str] = (), entity: str = "ssn",
 
     One row per group and week index >= 1 that has rows; the week-1 count is
     set to the group's size (its distinct people over all rows).  Group sizes
-    are joined back null-safely, so the null group keeps its denominator.
+    are joined back null-safely, so the null group keeps its denominator;
+    adaptive execution broadcasts them when their measured size is small.
     Presence, not survival: people can return, so the curve may rise.
     """
     sizes = rows.groupBy(*by).agg(F.count_distinct(entity).alias("cohort_start_pop"))
     counts = (rows.where(F.col(index) >= 1).groupBy(*by, index)
               .agg(F.count_distinct(entity).alias("__n")))
     if by:
-        joined = join_null_safe(counts, sized_broadcast(sizes), list(by))
+        joined = join_null_safe(counts, sizes, list(by))
     else:
         joined = counts.crossJoin(F.broadcast(sizes))
     count = F.when(F.col(index) == 1, F.col("cohort_start_pop")).otherwise(F.col("__n"))
@@ -91,6 +92,6 @@ def label_balance(labels: DataFrame, by: str = "cohort", label: str = "label", d
     """Count and share of each label per cohort, rounded half to even."""
     counts = labels.groupBy(by, label).agg(F.count(F.lit(1)).alias("n"))
     totals = labels.groupBy(by).agg(F.count(F.lit(1)).alias("__total"))
-    return (counts.join(sized_broadcast(totals), by)
+    return (counts.join(totals, by)
             .withColumn("share", F.bround(F.col("n") / F.col("__total"), digits).cast("double"))
             .drop("__total"))

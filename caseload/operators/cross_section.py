@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions import codes, dates
-from caseload.operators.relational import mean_or_null, sized_broadcast
+from caseload.operators.relational import mean_or_null
 
 
 def regular_program(df: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def top_groups_at(counts: DataFrame, group: str, at: str, n: int = 5, value: str
 
 def top_group_trends(counts: DataFrame, top: DataFrame, group: str) -> DataFrame:
     """All periods of the chosen groups (null matches null), with each group's rank."""
-    chosen = sized_broadcast(top.select(F.col(group).alias("__g"), "rank"))
+    # At most n rows by construction.
+    chosen = F.broadcast(top.select(F.col(group).alias("__g"), "rank"))
     return counts.join(chosen, counts[group].eqNullSafe(chosen["__g"]), "inner").drop("__g")
 
 

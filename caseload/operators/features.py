@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions import codes, dates
 from caseload.operators.crosswalks import industry_or_unknown
-from caseload.operators.relational import mean_or_null, sized_broadcast
+from caseload.operators.relational import mean_or_null
 
 SNAPSHOT_ATTRIBUTES = ["gender", "race", "ethnicity", "disability", "education", "naics_code",
                        "occupation_code", "wages_2019", "county_fips_code", "birth_date"]
@@ -76,10 +76,10 @@ def lagged_features(people: DataFrame, weekly: DataFrame, anchors: Mapping[str,
                     cohort: str = "cohort") -> DataFrame:
     """Area values `lag` weeks before each cohort's anchor week, as one column per lag.
 
-    The (cohort, area) feature table is built first; it has one row per
-    cohort and area, so it is broadcast after a size check.  People whose
-    area lacks any of the lagged weeks are dropped; present weeks may carry
-    null values.
+    The (cohort, area) feature table is built first, one row per cohort and
+    area; adaptive execution broadcasts it when its measured size is small
+    and shuffles otherwise.  People whose area lacks any of the lagged weeks
+    are dropped; present weeks may carry null values.
     """
     spark = weekly.sparkSession
     wanted = spark.createDataFrame(
@@ -93,13 +93,13 @@ def lagged_features(people: DataFrame, weekly: DataFrame, anchors: Mapping[str,
                        for lag in lags])
                 .where(F.col("__present") == len(lags))
                 .drop("__present"))
-    return people.join(sized_broadcast(per_area), [cohort, area], "inner")
+    return people.join(per_area, [cohort, area], "inner")
 
 
 def impute_group_mean(df: DataFrame, col: str, by: str, out: str) -> DataFrame:
     """Fill missing values with the mean of the row's group (pooled over all rows)."""
     means = df.groupBy(by).agg(F.avg(col).cast("double").alias("__gm"))
-    return (df.join(sized_broadcast(means), by, "left")
+    return (df.join(means, by, "left")
             .withColumn(out, F.coalesce(F.col(col).cast("double"), F.col("__gm")))
             .withColumn("was_missing", F.col(col).isNull())
             .drop("__gm"))
@@ -108,12 +108,12 @@ def impute_group_mean(df: DataFrame, col: str, by: str, out: str) -> DataFrame:
 def standardize_by(df: DataFrame, cols: Sequence[str], by: str = "cohort") -> DataFrame:
     """Z-scores within each group: (x - mean) / sample sd over the group's non-null values.
 
-    Group statistics form one row per group and are broadcast back; a zero
-    or undefined sd gives null.
+    Group statistics form one row per group and are joined back (adaptive
+    execution broadcasts them when small); a zero or undefined sd gives null.
     """
     stats = df.groupBy(by).agg(*[F.avg(c).cast("double").alias(f"__m_{c}") for c in cols],
                                *[F.stddev_samp(c).cast("double").alias(f"__s_{c}") for c in cols])
-    out = df.join(sized_broadcast(stats), by, "left")
+    out = df.join(stats, by, "left")
     for c in cols:
         sd = F.col(f"__s_{c}")
         out = out.withColumn(f"{c}_scaled", F.when(sd > 0, (F.col(c).cast("double") - F.col(f"__m_{c}")) / sd))
@@ -127,6 +127,6 @@ def dummy_counts(df: DataFrame, cols: Sequence[str], split: str = "split") -> Da
     ])).alias("__kv")).select(split, "__kv.variable", "__kv.level")
     counts = long.groupBy(split, "variable", "level").agg(F.count(F.lit(1)).alias("n_one"))
     totals = df.groupBy(split).agg(F.count(F.lit(1)).alias("__total"))
-    return (counts.join(sized_broadcast(totals), split)
+    return (counts.join(totals, split)
             .withColumn("n_zero", (F.col("__total") - F.col("n_one")).cast("bigint"))
             .select(split, "variable", "level", F.col("n_one").cast("bigint"), "n_zero"))

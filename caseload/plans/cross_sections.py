@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseload.operators import cross_section as X
 from caseload.operators import disclosure as D
 from caseload.operators.crosswalks import attach_industry, attach_region, drop_unknown_industry
-from caseload.operators.relational import join_null_safe, sized_broadcast
+from caseload.operators.relational import join_null_safe
 from caseload.plans import inputs as I
 from caseload.sources import files
 
@@ -118,7 +118,7 @@ def county_rate_map(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = county_claimant_rates(spark, data_dir)
     rates = rates.select("county_fips_code",
                          F.when(F.col("n_people") >= D.MIN_N, F.col("claimant_rate")).alias("rate"))
-    joined = areas.join(sized_broadcast(rates), "county_fips_code", "left")
+    joined = areas.join(rates, "county_fips_code", "left")
     span = joined.agg(F.min("rate").alias("__lo"), F.max("rate").alias("__hi"))
     pos = F.when(F.col("rate").isNull(), F.lit(None)).when(F.col("__hi") == F.col("__lo"), F.lit(0.0)) \
         .otherwise((F.col("rate") - F.col("__lo")) / (F.col("__hi") - F.col("__lo")))

@@ -7,16 +7,24 @@ cluster names in `spark.checkpoint.dir`, which every executor can reach.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails when the session names none."""
+    """The session's shared checkpoint folder.
+
+    When the session names none, a local-mode session (one machine, so
+    every executor sees its disk) gets a fresh temporary folder; a cluster
+    session is refused, since a machine-local folder is not shared.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="caseload-")
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()

@@ -1,14 +1,13 @@
 """The weekly claims load driven as a stream of arriving claim files.
 
 Each micro-batch is merged into the claim store by `ClaimStore.load_claims`:
-the ledger skips batches already loaded, the key map grows append-only, and
-a row replaces the stored row for its person and week unless the stored
-batch is newer.  There is no watermark: a correction of any age replaces the
-older row.  Progress is kept in the stream checkpoint and in the ledger, so
-a restart resumes without loss, and a replayed micro-batch changes nothing.
-
-Each arriving file must hold whole certification batches (the usual layout,
-one file or folder per weekly batch), since the ledger records batches.
+the key map grows append-only, and a row replaces the stored row for its
+person and week unless the stored batch is newer.  There is no watermark: a
+correction of any age replaces the older row.  Progress is kept in the
+stream checkpoint, so a restart resumes where it stopped; a micro-batch
+replayed after a failure merges the same rows again and changes nothing.
+A batch may arrive split over several files; the ledger records every
+batch merged, for later batch loads.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ def run_claims_stream(spark: SparkSession, source_dir: str, store_root: str, che
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         if not batch.isEmpty():
-            store.load_claims(batch, occupations, as_of)
+            store.load_claims(batch, occupations, as_of, skip_loaded=False)
 
     writer = (claims_stream(spark, source_dir, max_files_per_trigger).writeStream
               .foreachBatch(merge)

@@ -123,18 +123,18 @@ def test_wage_conflicts_are_left_out(spark):
     assert [(r["ssn"], r["n_values"], r["n_rows"]) for r in conflicts] == [("p2", 2, 2)]
 
 
-def test_later_load_rewrites_only_touched_weeks(spark):
-    store = ClaimStore(spark, new_work_dir(spark, "test-weeks"))
-    first = raw_rows(spark, [{"social_security_number": person(i), "week_end_date": w, "week": "041320"}
-                             for i in range(3) for w in ("20200404", "20200411")])
+def test_later_load_rewrites_only_touched_months(spark):
+    store = ClaimStore(spark, new_work_dir(spark, "test-months"))
+    first = raw_rows(spark, [{"social_security_number": person(i), "week_end_date": w, "week": "050420"}
+                             for i in range(3) for w in ("20200328", "20200411")])
     store.load_claims(first, occupations(spark))
     before = dict(store.manifest())
-    late = raw_rows(spark, [{"social_security_number": person(0), "week_end_date": "20200411", "week": "042020",
+    late = raw_rows(spark, [{"social_security_number": person(0), "week_end_date": "20200411", "week": "051120",
                              "total_pay": "1"}])
     panel = store.load_claims(late, occupations(spark))
     after = dict(store.manifest())
-    assert after["2020-04-04"] == before["2020-04-04"]
-    assert after["2020-04-11"] != before["2020-04-11"]
+    assert after["2020-03"] == before["2020-03"]
+    assert after["2020-04"] != before["2020-04"]
     assert panel.count() == 6
     assert panel.where((F.col("ssn") == person(0)) & (F.col("week_end_date") == "2020-04-11")) \
         .collect()[0]["total_pay"] == 1

@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the claims, wage and reference tables.
+"""Declared schemas and readers for the claims, wage and lookup tables.
 
 Raw claim files arrive as text: every column is read as a string and the load
 casts them, so a malformed value becomes null instead of failing the read.

@@ -1 +1 @@
-"""Structured Streaming drivers for the incremental loads."""
+"""Structured Streaming jobs for the incremental loads."""

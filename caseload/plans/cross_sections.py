@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from caseload.operators import cross_section as X
 from caseload.operators import disclosure as D
 from caseload.operators.crosswalks import attach_industry, attach_region, drop_unknown_industry
-from caseload.operators.relational import join_null_safe
+from caseload.operators.relational import join_null_safe, mean_or_null
 from caseload.plans import inputs as I
+from caseload.session import new_work_dir
 from caseload.sources import files
 
 
@@ -69,7 +70,6 @@ def weekly_mean_pay(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_mean_pay_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean benefit paid and distinct people per week and industry group."""
     rows = _industry_rows(spark, data_dir)
-    from caseload.operators.relational import mean_or_null
     return (rows.groupBy("week_end_date", "industry_group")
             .agg(mean_or_null("total_pay").cast("double").alias("mean_pay"),
                  F.count_distinct("ssn").alias("n_people"))
@@ -209,7 +209,6 @@ def mask_county_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publishable_mean_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly industry means shown only with ten or more supporting people; exported with support."""
-    from caseload.session import new_work_dir
     means = weekly_mean_pay_by_industry(spark, data_dir).select("week_end_date", "industry_group", "mean_pay")
     support = pay_support_counts(spark, data_dir).select("week_end_date", "industry_group", "n_support")
     joined = join_null_safe(means, support, ["week_end_date", "industry_group"], "left")

@@ -19,8 +19,6 @@ def job(name):
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_root):
     path = os.path.join(data_root, request.param)
-    if request.param == "odd" and not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
     if not os.path.isdir(path):
         pytest.skip(f"no {request.param} tables")
     return path, duckdb_views(path)

@@ -126,10 +126,14 @@ def approx_period_counts(rows: DataFrame, entity: str = "ssn", period: str = "we
             .select(period, F.coalesce(F.col("__exact"), F.col("__approx")).cast("double").alias("n_people_approx")))
 
 
-def exact_percentiles(rows: DataFrame, value: str, ps: Sequence[float], by: Sequence[str]) -> DataFrame:
-    """Exact percentiles with linear interpolation between order statistics.
+def exact_percentiles(rows: DataFrame, value: str, ps: Sequence[float], by: Sequence[str],
+                      names: Sequence[str] | None = None) -> DataFrame:
+    """Exact percentiles with linear interpolation between order statistics, one column each.
 
-    Spark keeps one count per distinct value of each group, which suits
-    whole-dollar amounts; map-side partial aggregation applies.
+    Columns are named `names` or p<percent> (e.g. p50).  Spark keeps one
+    count per distinct value of each group, which suits whole-dollar
+    amounts; map-side partial aggregation applies.
     """
-    return rows.groupBy(*by).agg(F.percentile(value, list(ps)).alias("__p"))
+    names = list(names) if names is not None else [f"p{round(p * 100):d}" for p in ps]
+    agg = rows.groupBy(*by).agg(F.percentile(value, list(ps)).alias("__p"))
+    return agg.select(*by, *[F.col("__p")[i].cast("double").alias(n) for i, n in enumerate(names)])

@@ -101,3 +101,10 @@ def test_histogram_bins_follow_interval_bounds(spark):
     got = {r["bin"]: r["n_people"] for r in D.safe_histogram(df, "score").collect()}
     assert len(got) == 10
     assert got[0] == 1 and got[2] == 1 and got[3] == 1 and got[7] == 1 and got[9] == 3
+
+
+def test_exact_percentiles_interpolate(spark):
+    from caseload.operators.cross_section import exact_percentiles
+    df = spark.createDataFrame([("g", v) for v in (1, 2, 3, 4, 10)], "k string, v int")
+    r = exact_percentiles(df, "v", [0.5, 0.9], ["k"]).collect()[0]
+    assert r["p50"] == 3.0 and abs(r["p90"] - 7.6) < 1e-9

@@ -1,13 +1,13 @@
 """Main text of web pages, by wrappers inferred from the pages of each host.
 
-A page becomes a stream of tokens: the elements that hold blocks, named by
-their place in the page, and the blocks' texts. Equal neighbours fold into
+A page becomes a stream of tokens, one per block of text, named by the
+elements around it. Equal neighbours fold into
 repeated groups. The streams of one host are then aligned one after another:
 what both sides share stays, what only one side has becomes an optional
-group, and texts that differ become slots. The result is a regular expression
+group, and texts that differ between pages become slots. The result is a regular expression
 without unions, the host's wrapper, such as
 
-    body (body/nav)? body/article body/article/h1 (body/article/p)+
+    page/body/nav!/li? page/body/article/h1 (page/body/article/p)+
 
 The wrapper tells the article from its surroundings. Places in navigation,
 headers, footers, adverts and the like are left out, and so are texts that
@@ -57,6 +57,8 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner brea
     related reply replies responses search share sharing sidebar signup skip social sponsor sponsored subscribe
     toolbar widget""".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
+#: The place of text outside all elements.
+PAGE = "page"
 
 #: Pages of a host that must agree on a text before it counts as part of the template.
 TEMPLATE_PAGES = 5
@@ -90,7 +92,7 @@ def blocks_of(page: str | None) -> list[tuple[str, str]]:
 
     def finish() -> None:
         if text := " ".join("".join(pieces).split()):
-            blocks.append((stack[-1][1] if stack else "", text))
+            blocks.append((stack[-1][1] if stack else PAGE, text))
         pieces.clear()
 
     at = 0
@@ -119,7 +121,7 @@ def blocks_of(page: str | None) -> list[tuple[str, str]]:
         while stack and stack[-1][0] in ENDED_BY_NEXT.get(tag, ()):
             stack.pop()
         if tag != "hr":
-            above = stack[-1][1] if stack else ""
+            above = stack[-1][1] if stack else PAGE
             stack.append((tag, f"{above}/{name}{'!' * aside}"))
     pieces.append(html.unescape(page[at:]))
     finish()
@@ -203,7 +205,7 @@ def article_places(wrapper: list[Item], texts: dict[str, int], constant: set[str
         steps = place.split("/")
         for i in range(1, len(steps)):  # a block's own element is no container
             holds["/".join(steps[:i])] += texts.get(place, 0)
-    root = max((r for r in holds if holds[r] >= ARTICLE_SHARE * total), key=lambda r: (r.count("/"), r), default="")
+    root = max((r for r in holds if holds[r] >= ARTICLE_SHARE * total), key=lambda r: (r.count("/"), r), default=PAGE)
     return [p for p in inside if p == root or p.startswith(f"{root}/")]
 
 

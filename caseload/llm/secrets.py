@@ -7,7 +7,7 @@ compares a string with what ordinary words of its length would give:
 - uniformity: the chi-squared statistic over the alphabet of the string's
   encoding, which for random strings is lower than for words;
 - runs: how often small letters, capitals, digits and signs take turns;
-- serial correlation of neighbouring characters.
+- serial correlation: whether neighbours tend to be of one such class.
 
 The three chances are combined, and a threshold per length class holds the
 expected share of ordinary strings among the reported ones below a given rate.
@@ -35,7 +35,7 @@ RANDOM = r"([A-Za-z0-9+/_=-]{20,})"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="
 #: Chance that two letters of an ordinary word agree, and that the next character is of another class.
 SAME_LETTER, OTHER_CLASS = 0.066, 0.08
-#: Serial correlation of ordinary strings that mix classes.
+#: Serial correlation of the classes in ordinary strings that mix them.
 CORRELATION = 0.4
 #: Steps of the scores, minus natural logarithms of chances, in which thresholds are set.
 STEP = 0.25
@@ -93,10 +93,11 @@ def randomness(value: Column) -> Column:
                                lambda changes: changes)).cast("double")
         changing = _tail((runs - (n - 1) * OTHER_CLASS) / F.sqrt((n - 1) * OTHER_CLASS * (1 - OTHER_CLASS)))
 
-        mean = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c) / n
-        spread_of = F.aggregate(codes, F.lit(0.0), lambda total, c: total + (c - mean) * (c - mean))
+        # Strings of one class have no such correlation, and give no evidence.
+        mean = F.aggregate(classes, F.lit(0.0), lambda total, c: total + c) / n
+        spread_of = F.aggregate(classes, F.lit(0.0), lambda total, c: total + (c - mean) * (c - mean))
         together = F.aggregate(
-            F.zip_with(F.slice(codes, 1, last), F.slice(codes, 2, last), lambda a, b: (a - mean) * (b - mean)),
+            F.zip_with(F.slice(classes, 1, last), F.slice(classes, 2, last), lambda a, b: (a - mean) * (b - mean)),
             F.lit(0.0), lambda total, product: total + product)
         serial = F.when(spread_of > 0, _tail((CORRELATION - together / spread_of) * F.sqrt(n))).otherwise(1.0)
 

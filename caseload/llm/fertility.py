@@ -3,8 +3,8 @@
 Text that a vocabulary was made for needs few tokens. Noise, broken encodings
 and boilerplate show as short tokens, as bytes that no piece covers, or as few
 distinct tokens. What is usual differs between languages and with the length
-of a text, so every language has its own bands, those of entropy per length
-class, set by the quartiles over all of its texts.
+of a text, so every language has its own bands per length class, set by the
+quartiles over all of its texts.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.llm.pieces import PieceCodec
+from caseload.llm.pieces import PieceCodec, codec_for
 from caseload.llm.staging import stage
 from caseload.llm.texts import strings
 
 SYMBOLS = b"#*$%&|<>"
 #: Words of a window that counts as repeated when it comes twice.
 WINDOW = 8
+#: Room that a band has at least beside its quartiles, so that equal texts do not make it a point.
+LEAST_ROOM = 0.02
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 FIELDS = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),
           "n_repeat_words": pa.int64(), "n_tokens": pa.int64(), "chars_per_token": pa.float64(),
@@ -58,9 +60,10 @@ def measure(text: str | None, codec: PieceCodec) -> tuple:
     lines = [line for line in raw.split(b"\n") if line.strip()]
     ids = codec.encode(text)
     counts = np.unique(ids, return_counts=True)[1] / max(1, len(ids))
+    fallback = int(codec.is_byte[ids].sum()) - text.count("\n")  # line ends are bytes in any text
     return (len(words), len(b"".join(words).decode("utf-8", "surrogatepass")),
             len(raw) - len(raw.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words), len(ids),
-            len(text) / max(1, len(ids)), float(codec.is_byte[ids].mean()) if len(ids) else 0.0,
+            len(text) / max(1, len(ids)), fallback / max(1, len(ids)),
             float(-(counts * np.log2(counts)).sum()))
 
 
@@ -70,14 +73,14 @@ def judge_fertility(docs: DataFrame, model: bytes, text_col: str = "text", langu
 
     base_failed marks texts of fewer than 20 words and those with over 30 % of
     their words in repeated windows. A text is kept if it passes that and no
-    measure leaves its band: the quartiles of its language (for entropy: and
-    length class), widened by `width` times their distance. Too few characters per token, too
+    measure leaves its band: the quartiles of its language and length class,
+    widened by `width` times their distance, or by LEAST_ROOM if that is more. Too few characters per token, too
     many bytes and too little entropy count as leaving. Texts without a
     language share a band. Null and empty texts fail.
     """
     @F.arrow_udf(f"struct<{','.join(f'{n}:{"bigint" if t == pa.int64() else "double"}' for n, t in FIELDS.items())}>")
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model)
+        codec = codec_for(model)
         for batch in batches:
             rows = [measure(text, codec) for text in strings(batch)]
             codec.check_fresh()
@@ -91,21 +94,16 @@ def judge_fertility(docs: DataFrame, model: bytes, text_col: str = "text", langu
                   .select(*others, "_language", "_measured.*")
                   .withColumn("_length", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))), "fertility")
 
-    def quartiles(keys: list[str], *names: str) -> DataFrame:
-        return stage(found.groupBy(*keys).agg(*(F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"_{m}")
-                                                for m in names)), "bands")
-
-    # Entropy grows with the length of a text; the other two measures do not.
-    by_language = quartiles(["_language"], "chars_per_token", "byte_share")
-    by_length = quartiles(["_language", "_length"], "entropy")
+    bands = stage(found.groupBy("_language", "_length")
+                  .agg(*(F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"_{m}") for m in MEASURES)), "bands")
 
     def outside(name: str, high: bool) -> Column:
         low_quartile, high_quartile = F.col(f"_{name}")[0], F.col(f"_{name}")[1]
-        room = width * (high_quartile - low_quartile)
+        room = F.greatest(width * (high_quartile - low_quartile), F.lit(LEAST_ROOM))
         return F.col(name) > high_quartile + room if high else F.col(name) < low_quartile - room
 
     odd = outside("chars_per_token", False) | outside("byte_share", True) | outside("entropy", False)
-    return (found.join(by_language, "_language").join(by_length, ["_language", "_length"])
+    return (found.join(bands, ["_language", "_length"])
             .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & ~odd)
             .select(*others, *FIELDS, "base_failed", "kept"))

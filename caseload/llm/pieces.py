@@ -18,6 +18,7 @@ import codecs
 import heapq
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from caseload.llm.texts import Remembered, strings
 
 SPACE = "▁"
+LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
+PUNCTUATION = r"[!-/:-@\[-`{-~]"
 
 
 def _one_mark_per_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -66,10 +69,13 @@ class PieceCodec:
         self.fresh: list[tuple[str, bytes]] = []
 
     def _cuts(self) -> re.Pattern:
-        """Cuts a text before its spaces and around line ends, unless a piece spans such a place."""
+        """Cuts a text where no piece spans: before spaces, around line ends, between a word and its punctuation."""
         if any("\n" in piece or SPACE in piece.lstrip(SPACE) for piece in self.ids):
             return re.compile(r"(?s).+")
-        return re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+        parts = f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n"
+        if not any(re.search(LETTER + PUNCTUATION, piece) for piece in self.ids):
+            parts = f"{SPACE}*{LETTER}+(?={PUNCTUATION})|{parts}"
+        return re.compile(parts)
 
     def _encode_part(self, part: str) -> bytes:
         symbols: list[str] = list(part)
@@ -127,6 +133,12 @@ class PieceCodec:
         self.fresh.clear()
 
 
+@lru_cache(maxsize=2)
+def codec_for(model: bytes) -> PieceCodec:
+    """The codec of a model, shared by all tasks that a Python worker runs, with what it remembers."""
+    return PieceCodec(model)
+
+
 def read_model(path: str) -> bytes:
     """The bytes of a vocabulary file (some hundred kilobytes), which travel to the tasks with the code."""
     with open(path, "rb") as file:
@@ -138,7 +150,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model)
+        codec = codec_for(model)
         for batch in batches:
             encoded = [codec.encode(t) for t in strings(batch)]
             codec.check_fresh()
@@ -153,7 +165,7 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model)
+        codec = codec_for(model)
         for batch in batches:
             yield pa.array([codec.decode(row.as_py()) for row in batch], pa.string())
 

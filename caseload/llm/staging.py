@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from caseload.session import new_work_dir
 
 
-def stage(table: DataFrame, name: str) -> DataFrame:
+def stage(table: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a table once and return a reader of the written files.
 
     Later passes read the files instead of computing the table again, and a
@@ -16,7 +16,7 @@ def stage(table: DataFrame, name: str) -> DataFrame:
     """
     spark = table.sparkSession
     path = new_work_dir(spark, name)
-    table.write.parquet(path)
+    table.write.option("compression", compression).parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(table.schema).parquet(path)

@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from caseload.llm.range_coder import Block, FrequencyTable, decode, encode
+from caseload.llm.staging import stage
 from caseload.llm.texts import Remembered, strings
 
 #: A block ends with the document that takes it past this many tokens.
 BLOCK_TOKENS = 1 << 20
-#: The tokenizer treats what white space parts, and a word before a full stop or comma, on its own.
-CHUNKS = re.compile(r"[^\W_]+(?=[.,])|[^ \n\t\r]+")
+#: The tokenizer treats what white space parts, and a word before ASCII punctuation, on its own.
+CHUNKS = re.compile(r"[^\W\d_]+(?=[!-/:-@\[-`{-~])|[^ \n\t\r]+")
 
-BLOCKS = ("shard int, block int, first bigint, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, lanes int, "
-          "stream binary, checkpoints binary, checksum bigint")
+PLACE = "shard int, block int, first bigint, doc_ids array<bigint>, lengths array<bigint>"
+BLOCKS = f"{PLACE}, n_tokens bigint, lanes int, stream binary, checkpoints binary, checksum bigint"
 
 
 class WordTokenizer:
@@ -42,34 +44,69 @@ class WordTokenizer:
         self.known = Remembered(self._encode)
 
     def _encode(self, chunk: str) -> bytes:
-        return np.array(self.library.encode(chunk, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
+        found = self.library.encode_batch_fast([chunk], add_special_tokens=False)[0]
+        return np.array(found.ids, dtype=np.uint32).tobytes()
 
     def encode(self, text: str | None, end_id: int) -> np.ndarray:
         """The text's ids as unsigned 32-bit integers, with the end id behind them."""
-        ids = b"".join(map(self.known.__getitem__, CHUNKS.findall(text or "")))
+        text = text or ""
+        if text.isascii() and "<|" not in text:
+            text = text.lower()  # as the tokenizer does; special tokens and other scripts are left to it
+        ids = b"".join(map(self.known.__getitem__, CHUNKS.findall(text)))
         return np.frombuffer(ids + np.uint32(end_id).tobytes(), dtype=np.uint32)
 
 
-def count_tokens(docs: DataFrame, vocabulary: bytes, end_id: int, text_col: str = "text") -> DataFrame:
-    """(token, count) over all documents; each task sends one row per token it met."""
+@lru_cache(maxsize=2)
+def _tokenizer_for(vocabulary: bytes) -> WordTokenizer:
+    """The tokenizer of a vocabulary, shared by all tasks that a Python worker runs, with what it remembers."""
+    return WordTokenizer(vocabulary)
+
+
+def _gather(docs: DataFrame, vocabulary: bytes, end_id: int) -> DataFrame:
+    """The sorted (id, text) rows of each task as blocks of plain tokens."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer_for(vocabulary)
+        shard, number, first, held = TaskContext.get().partitionId(), 0, 0, 0
+        ids: list[int | None] = []
+        tokens: list[np.ndarray] = []
+
+        def block() -> pa.RecordBatch:
+            values = [[shard], [number], [first], [ids], [[len(t) for t in tokens]],
+                      [np.concatenate(tokens).astype("<u4").tobytes()]]
+            types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types, strict=True)],
+                                              ["shard", "block", "first", "doc_ids", "lengths", "tokens"])
+
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), strings(batch.column(1)), strict=True):
+                ids.append(doc_id)
+                tokens.append(tokenizer.encode(text, end_id))
+                held += len(tokens[-1])
+                if held >= BLOCK_TOKENS:
+                    yield block()
+                    number, first, held, ids, tokens = number + 1, first + held, 0, [], []
+        if tokens:
+            yield block()
+
+    return docs.mapInArrow(gather, f"{PLACE}, tokens binary")
+
+
+def _count(blocks: DataFrame) -> DataFrame:
+    """(token, count) over all blocks; each task sends one row per token it met."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(vocabulary)
-        total = np.zeros(max(end_id, tokenizer.library.get_vocab_size()) + 1, dtype=np.int64)
+        total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            some: list[np.ndarray] = []
-            for text in strings(batch.column(0)):
-                some.append(tokenizer.encode(text, end_id))
-                if len(some) == 512:
-                    total += np.bincount(np.concatenate(some), minlength=len(total))
-                    some.clear()
-            if some:
-                total += np.bincount(np.concatenate(some), minlength=len(total))
+            for tokens in batch.column(0):
+                some = np.bincount(np.frombuffer(tokens.as_py(), dtype="<u4"), minlength=len(total))
+                some[:len(total)] += total
+                total = some
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())],
                                          ["token", "count"])
 
-    return (docs.select(text_col).mapInArrow(count, "token bigint, count bigint")
+    return (blocks.select("tokens").mapInArrow(count, "token bigint, count bigint")
             .groupBy("token").agg(F.sum("count").alias("count")))
 
 
@@ -88,40 +125,25 @@ def write_token_file(docs: DataFrame, path: str, vocabulary: bytes, end_id: int,
     Every document ends with `end_id`; null and empty texts are that id alone.
     Null ids come first, and rows with equal ids stand side by side.
     """
-    count_tokens(docs, vocabulary, end_id, text_col).coalesce(1).write.parquet(f"{path}/frequencies")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    ordered = rows.repartitionByRange("id").sortWithinPartitions("id")
+    plain = stage(_gather(ordered, vocabulary, end_id), "plain-tokens", "zstd")
+    _count(plain).coalesce(1).write.parquet(f"{path}/frequencies")
     table = _table(docs.sparkSession.read.parquet(f"{path}/frequencies"))
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(vocabulary)
-        shard, number, first, held = TaskContext.get().partitionId(), 0, 0, 0
-        ids: list[int | None] = []
-        tokens: list[np.ndarray] = []
-
-        def block() -> pa.RecordBatch:
-            together = np.concatenate(tokens)
-            coded = encode(together, table)
-            row = {"shard": shard, "block": number, "first": first, "doc_ids": ids, "lengths": [len(t) for t in tokens],
-                   "n_tokens": len(together), "lanes": coded.lanes, "stream": coded.stream,
-                   "checkpoints": coded.checkpoints, "checksum": zlib.crc32(together.tobytes())}
-            return pa.RecordBatch.from_pylist([row], pa.schema([
-                ("shard", pa.int32()), ("block", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("lanes", pa.int32()),
-                ("stream", pa.binary()), ("checkpoints", pa.binary()), ("checksum", pa.int64())]))
-
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), strings(batch.column(1)), strict=True):
-                ids.append(doc_id)
-                tokens.append(tokenizer.encode(text, end_id))
-                held += len(tokens[-1])
-                if held >= BLOCK_TOKENS:
-                    yield block()
-                    number, first, held, ids, tokens = number + 1, first + held, 0, [], []
-        if tokens:
-            yield block()
-
-    (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-     .repartitionByRange("id").sortWithinPartitions("id")
-     .mapInArrow(blocks, BLOCKS).write.parquet(f"{path}/blocks"))
+    @F.arrow_udf("struct<n_tokens:bigint,lanes:int,stream:binary,checkpoints:binary,checksum:bigint>")
+    def code(blocks: pa.Array) -> pa.Array:
+        rows = []
+        for raw in blocks:
+            raw = raw.as_py()
+            coded = encode(np.frombuffer(raw, dtype="<u4"), table)
+            rows.append({"n_tokens": coded.count, "lanes": coded.lanes, "stream": coded.stream,
+                         "checkpoints": coded.checkpoints, "checksum": zlib.crc32(raw)})
+        return pa.array(rows, pa.struct([("n_tokens", pa.int64()), ("lanes", pa.int32()), ("stream", pa.binary()),
+                                         ("checkpoints", pa.binary()), ("checksum", pa.int64())]))
+
+    (plain.withColumn("coded", code("tokens")).select("shard", "block", "first", "doc_ids", "lengths", "coded.*")
+     .write.parquet(f"{path}/blocks"))
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:

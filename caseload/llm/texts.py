@@ -25,7 +25,7 @@ class Remembered(dict):
     value found there moves back to the younger.
     """
 
-    def __init__(self, compute: Callable, limit: int = 200_000):
+    def __init__(self, compute: Callable, limit: int = 300_000):
         super().__init__()
         self.compute, self.limit, self.older = compute, limit, {}
 

@@ -22,14 +22,16 @@ def cross_section(panel: DataFrame, since: str, period: str = "week_end_date") -
 
 
 def period_counts(rows: DataFrame, by: Sequence[str] = (), entity: str = "ssn",
-                  period: str = "week_end_date", name: str = "n_people") -> DataFrame:
-    """Distinct people per period and group.
+                  period: str = "week_end_date", name: str = "n_people", repeated: bool = False) -> DataFrame:
+    """People per period and group.
 
-    Spark plans the distinct count as a partial aggregate on (period, group,
-    person) before the shuffle, so a week or group holding a third of all
-    rows is still spread over many tasks.
+    The panel has one row per person and week, so within a week the rows are
+    counted, which shrinks to a row per task and group before the shuffle.
+    `repeated` says that a person may have several rows in a period; only then
+    are people told apart.
     """
-    return rows.groupBy(period, *by).agg(F.count_distinct(entity).alias(name))
+    people = F.count_distinct(entity) if repeated else F.count(entity)
+    return rows.groupBy(period, *by).agg(people.alias(name))
 
 
 def period_means(rows: DataFrame, value: str, by: Sequence[str] = (), period: str = "week_end_date") -> DataFrame:
@@ -110,20 +112,13 @@ def two_week_period(c: Column | str, origin: str) -> Column:
 
 
 def approx_period_counts(rows: DataFrame, entity: str = "ssn", period: str = "week_end_date",
-                         rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct people per period (HyperLogLog++), exact for small periods.
+                         log_size: int = 16) -> DataFrame:
+    """Approximate distinct people per period from theta sketches of 2^log_size entries.
 
-    Periods whose estimate is below `exact_below` are recounted exactly from
-    their own rows only, so small counts carry no sketch error while large
-    periods keep the one-pass sketch.
+    A sketch is exact until it is full, so small periods carry no error.
     """
-    approx = rows.groupBy(period).agg(F.approx_count_distinct(entity, rsd).alias("__approx"))
-    # One row per period at most: bounded by the calendar, not by the data.
-    small = F.broadcast(approx.where(F.col("__approx") < exact_below).select(period))
-    exact = (rows.join(small, period, "left_semi").groupBy(period)
-             .agg(F.count_distinct(entity).alias("__exact")))
-    return (approx.join(exact, period, "left")
-            .select(period, F.coalesce(F.col("__exact"), F.col("__approx")).cast("double").alias("n_people_approx")))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(entity, log_size))
+    return rows.groupBy(period).agg(sketch.cast("double").alias("n_people_approx"))
 
 
 def exact_percentiles(rows: DataFrame, value: str, ps: Sequence[float], by: Sequence[str],

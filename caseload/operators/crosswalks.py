@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions import codes
-from caseload.operators.relational import sized_broadcast
 
 
 def region_by_county(regions: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def region_by_county(regions: DataFrame) -> DataFrame:
 
 def attach_region(df: DataFrame, regions: DataFrame, county: str = "county_fips_code") -> DataFrame:
     """Region of each row's three-character county code; null when none matches."""
-    xw = sized_broadcast(region_by_county(regions))
+    xw = (region_by_county(regions))
     return df.join(xw, df[county] == xw["__county"], "left").drop("__county")
 
 
@@ -34,7 +33,7 @@ def drop_unknown_industry(df: DataFrame, naics: str = "naics_code") -> DataFrame
 
 def attach_industry(df: DataFrame, groups: DataFrame, naics: str = "naics_code") -> DataFrame:
     """Reporting group and description of each row's industry prefix; null without a match."""
-    xw = sized_broadcast(groups.select(F.col("naics_maj_code").alias("__maj"),
+    xw = (groups.select(F.col("naics_maj_code").alias("__maj"),
                                        F.col("naics_maj_code_rv").alias("industry_group"),
                                        F.col("naics_maj_desc_rv").alias("industry_desc")))
     return (df.withColumn("__naics_maj", industry_major(naics))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions import codes, dates
-from caseload.operators.relational import sized_broadcast
 from caseload.sources.files import RAW_CLAIM_COLUMNS
 
 # Week-ending text that marks a known bad row in the claims file.
@@ -43,14 +42,13 @@ def batch_date(raw: DataFrame) -> DataFrame:
 def new_batches(raw: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """Raw rows of batches not in the `loaded` ledger, without the known bad week date.
 
-    `loaded` has one `batch_date` column, a row per loaded batch; it is
-    broadcast after a size check.  Rows whose batch does not parse are kept,
+    `loaded` has one `batch_date` column, a row per loaded batch.  Rows whose batch does not parse are kept,
     since they cannot match a loaded batch.  Nothing else is changed.
     """
     rows = raw.where(F.coalesce(F.col("week_end_date") != F.lit(BAD_WEEK_TEXT), F.lit(True)))
     if loaded is None:
         return rows
-    ledger = sized_broadcast(loaded.select(F.col("batch_date").alias("__loaded")).distinct())
+    ledger = loaded.select(F.col("batch_date").alias("__loaded")).distinct()
     tagged = rows.withColumn("__batch", dates.parse_batch_date("week"))
     return (tagged.join(ledger, tagged["__batch"] == ledger["__loaded"], "left_anti")
             .drop("__batch"))
@@ -163,8 +161,7 @@ def benefit_calendar(df: DataFrame, year_end: str = "byr_end_date", period: str
 
 def attach_occupation(df: DataFrame, occupations: DataFrame) -> DataFrame:
     """Occupation major group from the system occupation code; null without a match."""
-    occ = sized_broadcast(occupations.select(
-        F.col("system_occ_code").alias("occupation_system_code"), "occupation_major_code"))
+    occ = occupations.select(F.col("system_occ_code").alias("occupation_system_code"), "occupation_major_code")
     return df.join(occ, "occupation_system_code", "left")
 
 

@@ -1,4 +1,4 @@
-"""General relational helpers: checked broadcasts, profiles, key checks, exact means."""
+"""General relational helpers: profiles, key checks, exact means."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension table broadcast to every task; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked to be at most `max_rows`.
-
-    The count is an action over a dimension table; when it is too large the
-    frame is returned unhinted and the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def mean_or_null(c: Column | str) -> Column:
     """Mean that is null when any input is null (no silent skipping of gaps)."""

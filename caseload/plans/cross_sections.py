@@ -167,7 +167,7 @@ def weekly_claimants_two_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct claimants per two-week period and region, recounted from the rows."""
     rows = _region_rows(spark, data_dir).withColumn(
         "period_start", X.two_week_period("week_end_date", I.CROSS_SECTION_SINCE))
-    return X.period_counts(rows, ["region"], period="period_start").select("period_start", "region", "n_people")
+    return X.period_counts(rows, ["region"], period="period_start", repeated=True).select("period_start", "region", "n_people")
 
 
 def weekly_counts_secondary_suppressed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +215,6 @@ def publishable_mean_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     table = joined.withColumn("mean_pay", F.when(F.col("n_support") >= D.MIN_N, F.col("mean_pay")))
     path = new_work_dir(spark, "mean-pay-export")
     shown = table.where(F.col("mean_pay").isNotNull())
-    D.export_bundle(shown.select("week_end_date", "industry_group", "mean_pay"),
+    D.export_bundle(table.select("week_end_date", "industry_group", "mean_pay"),
                     shown.select("week_end_date", "industry_group", "n_support"), path, ["n_support"])
     return table.select("week_end_date", "industry_group", "mean_pay", "n_support")

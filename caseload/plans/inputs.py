@@ -40,22 +40,19 @@ _PUBLISHED: dict[tuple, str] = {}
 
 
 def _signature(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> tuple:
-    """Size and modification time of every input file, so changed inputs are rebuilt."""
-    jvm = spark.sparkContext._jvm
+    """Size, number of files and modification time of every input folder, so changed inputs are rebuilt."""
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for t in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
         fs = path.getFileSystem(conf)
-        it = fs.listFiles(path, True)
-        while it.hasNext():
-            st = it.next()
-            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
+        size = fs.getContentSummary(path)
+        out.append((t, size.getLength(), size.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
 
 
 def published(spark: SparkSession, data_dir: str, name: str, tables: Sequence[str],
-              build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+              build: Callable[[], DataFrame], sort_by: Sequence[str] = ()) -> DataFrame:
     """A derived table written once per application to the shared folder and read back.
 
     Later jobs of the same application over unchanged inputs read the
@@ -68,8 +65,8 @@ def published(spark: SparkSession, data_dir: str, name: str, tables: Sequence[st
     if path is None:
         path = new_work_dir(spark, f"published-{name}")
         df = build()
-        if partition_by is not None:
-            df = df.repartition(partition_by)
+        if sort_by:  # files then hold narrow ranges, and a filter on the first column skips most of them
+            df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         df.write.mode("errorifexists").parquet(path)
         _PUBLISHED[key] = path
     return spark.read.parquet(path)
@@ -80,7 +77,7 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(spark, data_dir, "panel", ["claim_certifications", "occupation_codes"],
                      lambda: ingest.clean_claims(table(spark, data_dir, "claim_certifications"),
                                                  table(spark, data_dir, "occupation_codes")),
-                     partition_by="ssn")
+                     sort_by=["week_end_date", "ssn"])
 
 
 def loaded_wages(spark: SparkSession, data_dir: str) -> DataFrame:

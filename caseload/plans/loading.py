@@ -90,11 +90,12 @@ def upsert_claim_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows failing a load check, with the reason; written to a quarantine folder."""
+    """Rows failing a load check, with the reason; they are set aside and the passing rows loaded."""
     passing, failing = ingest.split_quarantine(_raw(spark, data_dir))
     out = failing.select("social_security_number", "week_end_date", "week", "reason")
     root = new_work_dir(spark, "quarantine")
     failing.write.mode("errorifexists").parquet(f"{root}/failing")
+    ClaimStore(spark, f"{root}/store").load_claims(passing, I.table(spark, data_dir, "occupation_codes"))
     return spark.read.parquet(f"{root}/failing").select(*out.columns)
 
 

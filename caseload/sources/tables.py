@@ -7,6 +7,8 @@ never overwritten while it is being read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,14 +44,27 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType | None = None) ->
     df.write.mode("append").parquet(path)
 
 
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of a table that `replace_table` writes."""
+    p, fs = _fs(spark, path)
+    done = sorted(v.getPath().getName() for v in fs.listStatus(p)
+                  if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(v.getPath(), "_SUCCESS")))
+    if not done:
+        raise FileNotFoundError(f"no finished version under {path}")
+    return spark.read.parquet(f"{path}/{done[-1]}")
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as a new table at `path` (which must not exist yet) and return it read back.
+    """Write `df` as the newest version of the table at `path` and return it read back.
 
-    Callers keep versions side by side (e.g. `panel/v000002`) and point
-    readers at the newest, instead of overwriting a folder in place.
+    Versions lie side by side, so a reader of the older one, which may be `df`
+    itself, is not disturbed, and a stopped write changes nothing.
     """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    p, fs = _fs(spark, path)
+    number = 1 + max((int(v.getPath().getName()[1:9]) for v in fs.listStatus(p)), default=0) if fs.exists(p) else 1
+    df.write.parquet(f"{path}/v{number:08d}-{uuid.uuid4().hex}")
+    return current_table(spark, path)
 
 
 def reload_table(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:

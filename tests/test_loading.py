@@ -138,3 +138,28 @@ def test_later_load_rewrites_only_touched_months(spark):
     assert panel.count() == 6
     assert panel.where((F.col("ssn") == person(0)) & (F.col("week_end_date") == "2020-04-11")) \
         .collect()[0]["total_pay"] == 1
+
+
+def test_stopped_writes_do_not_block_a_rerun(spark):
+    store = ClaimStore(spark, new_work_dir(spark, "stops"))
+    raw = raw_rows(spark, [{"week_end_date": "20201219", "week": "122620", "total_pay": "100"}])
+    # What a stop leaves behind: folders without finished files.
+    for part in ("key_map/load=x", "ledger/commit=1/attempt=x", "wage_commits/commit=1/attempt=x", "panel/v000001-x"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(store.path(*part.split("/"), "_temporary"))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    assert store.load_claims(raw, occupations(spark)).count() == 1
+    assert store.load_claims(raw, occupations(spark)).count() == 1
+    assert store.ledger().count() == 1
+
+
+def test_unreadable_week_is_set_aside_and_replaced_batches_count_as_loaded(spark):
+    store = ClaimStore(spark, new_work_dir(spark, "odd-rows"))
+    raw = raw_rows(spark, [
+        {"week_end_date": "20201219", "week": "122620", "total_pay": "100"},
+        {"week_end_date": "20201219", "week": "010221", "total_pay": "200"},
+        {"week_end_date": "2020-bad", "week": "010221", "total_pay": "300"},
+    ])
+    panel = store.load_claims(raw, occupations(spark)).collect()
+    assert [r.total_pay for r in panel] == [200]
+    assert {r.batch_date for r in store.loaded_batches().collect()} == {dt.date(2020, 12, 26), dt.date(2021, 1, 2)}
+    assert spark.read.parquet(store.path("unkeyed")).count() == 1

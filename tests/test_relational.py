@@ -64,3 +64,10 @@ def test_table_helpers_append_by_name_and_replace(spark):
     assert new.columns == ["k", "v"] and new.schema["k"].dataType == T.LongType()
     tables.define_view(new, "reloaded")
     assert spark.sql("SELECT count(*) FROM reloaded").collect()[0][0] == 1
+
+
+def test_table_is_replaced_again_and_again(spark, tmp_path):
+    path = str(tmp_path / "table")
+    tables.replace_table(spark.range(3), path)
+    doubled = tables.replace_table(tables.current_table(spark, path).selectExpr("id * 2 AS id"), path)
+    assert sorted(r.id for r in doubled.collect()) == [0, 2, 4]

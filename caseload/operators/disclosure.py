@@ -140,3 +140,24 @@ def safe_histogram(rows: DataFrame, value: str, bins: int = 10, width: float = 0
             .withColumn("n_people", F.coalesce(F.col("n_people"), F.lit(0)).cast("bigint"))
             .withColumn("shown_n", F.when(F.col("n_people") >= min_n, F.col("n_people")))
             .select("bin", "bin_start", "n_people", "shown_n"))
+
+
+def merge_small_groups(rows: DataFrame, group: str, entity: str = "ssn", min_n: int = MIN_N,
+                       other: str = "Other") -> DataFrame:
+    """The rows with groups of fewer than `min_n` entities renamed to one group.
+
+    If that group is still too small, the smallest of the others joins it
+    (ties by name, nulls last). Without small groups nothing changes.
+    """
+    sizes = rows.groupBy(group).agg(F.count_distinct(entity).alias("n")).withColumn("small", F.col("n") < min_n)
+    names = sizes.where("small").select(F.col(group).alias("__name"))
+    small = rows.join(F.broadcast(names), F.col(group).eqNullSafe(F.col("__name")), "left_semi")
+    together = small.agg(F.count_distinct(entity).alias("together"))
+    # One row per group from here on.
+    order = Window.partitionBy("small").orderBy("n", F.col(group).asc_nulls_last())
+    renamed = (sizes.crossJoin(together).withColumn("place", F.row_number().over(order))
+               .where(F.col("small") | (F.col("together").between(1, min_n - 1) & (F.col("place") == 1)))
+               .select(F.col(group).alias("__group"), F.lit(True).alias("__merged")))
+    return (rows.join(F.broadcast(renamed), F.col(group).eqNullSafe(F.col("__group")), "left")
+            .withColumn(group, F.when(F.col("__merged"), F.lit(other)).otherwise(F.col(group)))
+            .drop("__group", "__merged"))

@@ -91,3 +91,26 @@ def cross_section_vs_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("ssn").alias("n_people"))
     return (stock.select(F.lit("cross_section").alias("view"), "n_rows", "n_people")
             .unionByName(flow.select(F.lit("cohort").alias("view"), "n_rows", "n_people")))
+
+
+def exit_curve_by_prior_wage_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-cohort exit curves per band of prior-year wages; people without such wages form the null band."""
+    wages = F.col("wages_2019")
+    band = (F.when(wages < 10_000, "under 10000").when(wages < 25_000, "10000-25000")
+            .when(wages < 50_000, "25000-50000").when(wages.isNotNull(), "50000 and over"))
+    rows = I.cohort_rows(spark, data_dir, with_wages=True).where("cohort = 'cohort1'")
+    return C.exit_curve(rows.withColumn("wage_band", band), ["wage_band"])
+
+
+def two_week_exit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishable exit rates per industry and two-week period, with small industries merged.
+
+    Coarser periods and groups hide fewer figures than single weeks would.
+    """
+    rows = _industry_cohort(spark, data_dir)
+    merged = D.merge_small_groups(rows, "industry_group")
+    periods = merged.withColumn("period", F.ceil(F.col("week_number") / 2).cast("int"))
+    curves = C.exit_curve(periods, ["industry_group"], index="period")
+    return D.suppress_rates(curves, "claimant_count", "cohort_start_pop").select(
+        "industry_group", "period", "claimant_count", "cohort_start_pop", "total_exits",
+        (F.col("total_exits") / F.col("cohort_start_pop")).alias("exit_pct"))

@@ -218,3 +218,65 @@ def publishable_mean_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     D.export_bundle(table.select("week_end_date", "industry_group", "mean_pay"),
                     shown.select("week_end_date", "industry_group", "n_support"), path, ["n_support"])
     return table.select("week_end_date", "industry_group", "mean_pay", "n_support")
+
+
+def weekly_median_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True median of benefit paid per week, null where a payment is missing, to check the fuzzy median against."""
+    rows = I.stock_rows(spark, data_dir)
+    median = X.exact_percentiles(rows, "total_pay", [0.5], ["week_end_date"], ["median_pay"])
+    people = rows.groupBy("week_end_date").agg(F.count("ssn").alias("n_people"),
+                                               F.count_if(F.col("total_pay").isNull()).alias("missing"))
+    return people.join(median, "week_end_date").select(
+        "week_end_date", F.when(F.col("missing") == 0, F.col("median_pay")).alias("median_pay"), "n_people")
+
+
+def publishable_weekly_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly demographic counts with small cells, and cells that would reveal them, hidden; exported with true counts."""
+    path = new_work_dir(spark, "demographics-export")
+    (D.secondary_suppression(weekly_claimants_by_demographic(spark, data_dir), ["week_end_date", "attribute"], "label")
+     .write.parquet(f"{path}/cells"))
+    cells = spark.read.parquet(f"{path}/cells")
+    D.assert_publishable(cells.where("status = 'shown'"), ["shown_n"])
+    table = cells.select("week_end_date", "attribute", "label", "shown_n", "status")
+    table.write.csv(f"{path}/table", header=True, nullValue="NA")
+    cells.select("week_end_date", "attribute", "label", "n_people").write.csv(f"{path}/support", header=True)
+    return table
+
+
+def weekly_claimant_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, who carried on from the week before, came back after a break, appeared first, or left."""
+    history = X.regular_program(I.analysis_rows(spark, data_dir)).select("ssn", "week_end_date")
+    own = Window.partitionBy("ssn").orderBy("week_end_date")
+    week, last, following = F.col("week_end_date"), F.col("last"), F.col("following")
+    steps = history.withColumn("last", F.lag("week_end_date").over(own)).withColumn(
+        "following", F.lead("week_end_date").over(own))
+    present = steps.groupBy("week_end_date").agg(
+        F.count("*").alias("n_people"), F.count_if(last == F.date_sub(week, 7)).alias("n_continued"),
+        F.count_if(last < F.date_sub(week, 7)).alias("n_returned"), F.count_if(last.isNull()).alias("n_first"))
+    left = (steps.where(following.isNull() | (following > F.date_add(week, 7)))
+            .groupBy(F.date_add(week, 7).alias("week_end_date")).agg(F.count("*").alias("n_left")))
+    return (present.where(week >= F.lit(I.CROSS_SECTION_SINCE).cast("date")).join(left, "week_end_date", "left")
+            .withColumn("n_left", F.coalesce("n_left", F.lit(0).cast("bigint"))))
+
+
+def industry_trend_chart(spark: SparkSession, data_dir: str, first_week: str | None = None,
+                         last_week: str | None = None) -> DataFrame:
+    """Weekly lines of the five industries largest at the overall peak, with the stay-at-home order and peaks marked.
+
+    The two weeks cut the chart to a date range, both included, after the peaks are found.
+    """
+    weeks = weekly_claimants_line(spark, data_dir).select("week_end_date", "is_peak")
+    counts = weekly_claimants_by_industry(spark, data_dir).join(weeks, "week_end_date")
+    by_size = Window.orderBy(F.desc("n_people"), F.col("industry_group").asc_nulls_last())
+    largest = (counts.where("is_peak").withColumn("rank", F.row_number().over(by_size)).where("rank <= 5")
+               .select("industry_group", "rank"))
+    own_peak = Window.partitionBy("industry_group").orderBy(F.desc("n_people"), "week_end_date")
+    chart = (join_null_safe(counts, largest, ["industry_group"])
+             .withColumn("is_own_peak", F.row_number().over(own_peak) == 1)
+             .withColumn("is_order", F.col("week_end_date") == F.lit(I.STAY_AT_HOME_WEEK).cast("date")))
+    if first_week:
+        chart = chart.where(F.col("week_end_date") >= F.lit(first_week).cast("date"))
+    if last_week:
+        chart = chart.where(F.col("week_end_date") <= F.lit(last_week).cast("date"))
+    return chart.select("week_end_date", "industry_group", "industry_desc", "rank", "n_people", "is_order", "is_peak",
+                        "is_own_peak")

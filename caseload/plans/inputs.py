@@ -19,6 +19,7 @@ CROSS_SECTION_SINCE = "2020-03-07"     # first week of the weekly cross-sections
 WAGE_YEAR = 2019                       # prior-year wages attached to claims
 COHORTS = {"cohort1": ["2020-03-28", "2020-04-04"], "cohort2": ["2020-06-27", "2020-07-04"]}
 COHORT_ANCHORS = {"cohort1": "2020-03-28", "cohort2": "2020-06-27"}
+STAY_AT_HOME_WEEK = "2020-03-21"       # week of the stay-at-home order
 FOCUS_WEEK = "2020-04-11"              # week of the top-industry tables
 RATE_WEEK = "2020-05-09"               # week of the county rate map
 RATE_YEAR = 2019                       # labour-force year of the county rates

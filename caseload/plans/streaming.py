@@ -21,6 +21,7 @@ def land_batches(spark: SparkSession, sf_dir: str) -> str:
 
 
 def stream_weekly_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The panel after all landed batches have been merged into a new store, batch by batch."""
     landing = land_batches(spark, sf_dir)
     root = new_work_dir(spark, "stream")
     panel = stream_until_caught_up(spark, landing, f"{root}/store", f"{root}/checkpoint",

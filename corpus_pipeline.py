@@ -19,12 +19,18 @@ from caseload.llm.staging import stage
 LEAST_LANGUAGE_SCORE = 0.2
 
 
+def rows(docs: DataFrame) -> DataFrame:
+    """The documents as one column `row`, so that no column of theirs can clash with one that a stage adds."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that resemble no known language; fill in missing languages."""
     model = language.fit_language_model(docs)
-    found = docs.withColumn("_found", language.predict_language(F.col("text"), model))
-    return (found.where((F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE))
-            .withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns))
+    found = rows(docs).withColumn("found", language.predict_language(F.col("row.text"), model))
+    known = (F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
+    filled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang"))
+    return found.where(known).select(filled.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,23 +41,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MOST_BITS)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    first = W.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))
-    return (docs.join(kept.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-            .withColumn("_row", F.row_number().over(first)).where("_row = 1").select(docs.columns))
+    first = W.partitionBy("row.doc_id").orderBy(F.xxhash64("row"))
+    return (rows(docs).join(kept, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_semi")
+            .withColumn("place", F.row_number().over(first)).where("place = 1").select("row.*"))
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     items = decontaminate.collect_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = docs.withColumn("_found", decontaminate.find_items(F.col("text"), items))
-    return found.where("_found.n_hit = 0").select(docs.columns)
+    found = rows(docs).withColumn("found", decontaminate.find_items(F.col("row.text"), items))
+    return found.where("found.n_hit = 0").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark; every document stays."""
-    found = secrets.find_secrets(docs)
-    text = secrets.redact(F.col("text"), F.col("secrets"))
-    return (found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns))
+    found = secrets.find_secrets(rows(docs), "row.text")
+    text = secrets.redact(F.col("row.text"), F.col("secrets"))
+    clean = found.select(F.col("row").withField("text", text).alias("row"))
+    return clean.select(F.col("row").withField("n_chars", F.length("row.text").cast("bigint")).alias("row")).select("row.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ def test_stages_keep_clean_documents_and_handle_odd_rows(spark, tmp_path):
     for name, step in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.stage(step(spark, docs, str(tmp_path)), name)
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "_found"]
+    assert {r._found for r in docs.collect()} <= {"x", None}
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert docs.count() == len(texts)
     assert set(texts) == {0, 1, 15}

@@ -52,13 +52,12 @@ def repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(inside)[:-1] > 0).sum())
 
 
-def measure(text: str | None, codec: PieceCodec) -> tuple:
-    """The values of FIELDS for one text; a text without words or tokens has zeros."""
+def measure(text: str | None, ids: np.ndarray, codec: PieceCodec) -> tuple:
+    """The values of FIELDS for one text and its piece ids; a text without words or tokens has zeros."""
     text = text or ""
     raw = text.encode("utf-8", "surrogatepass")
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip()]
-    ids = codec.encode(text)
     counts = np.unique(ids, return_counts=True)[1] / max(1, len(ids))
     fallback = int(codec.is_byte[ids].sum()) - text.count("\n")  # line ends are bytes in any text
     return (len(words), len(b"".join(words).decode("utf-8", "surrogatepass")),
@@ -82,8 +81,7 @@ def judge_fertility(docs: DataFrame, model: bytes, text_col: str = "text", langu
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(model)
         for batch in batches:
-            rows = [measure(text, codec) for text in strings(batch)]
-            codec.check_fresh()
+            rows = [measure(text, ids, codec) for text, ids in zip(strings(batch), codec.encode(batch), strict=True)]
             columns = zip(*rows, strict=True) if rows else [[]] * len(FIELDS)
             yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, FIELDS.values(), strict=True)],
                                              list(FIELDS))

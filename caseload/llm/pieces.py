@@ -6,31 +6,30 @@ vocabulary, best score first and leftmost first among equals; the best pair is
 merged and its new neighbours join the agenda, until no pair is left. A
 character that is no piece becomes its UTF-8 bytes.
 
-Merges never cross a place where no piece can span, so a text is cut there and
-the parts, which recur, are encoded once per task. Every part that a batch
-meets for the first time is also encoded by the sentencepiece library, and a
-difference stops the job.
+No merge joins two characters that stand side by side in no piece, so a text is
+cut there and the parts, which recur, are encoded once per task. Every part
+that a task meets for the first time is also encoded by the sentencepiece
+library, and a difference stops the job.
 """
 
 from __future__ import annotations
 
 import codecs
 import heapq
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseload.llm.texts import Remembered, strings
+from caseload.llm.texts import Remembered, encode_parts
 
 SPACE = "▁"
-LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
-PUNCTUATION = r"[!-/:-@\[-`{-~]"
 
 
 def _one_mark_per_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -49,35 +48,45 @@ class PieceCodec:
         self.ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
         self.byte_ids = np.zeros(256, dtype=np.int32)
-        self.surfaces: list[bytes] = []
+        surfaces: list[bytes] = []
         for i in range(size):
             piece = self.library.id_to_piece(i)
             if self.library.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
-                self.surfaces.append(bytes([int(piece[3:5], 16)]))
+                surfaces.append(bytes([int(piece[3:5], 16)]))
             elif self.library.is_unknown(i):
-                self.surfaces.append(" ⁇ ".encode())
+                surfaces.append(" ⁇ ".encode())
             elif self.library.is_control(i):
-                self.surfaces.append(b"")
+                surfaces.append(b"")
             else:
                 self.ids[piece] = i
                 self.scores[piece] = self.library.get_score(i)
-                self.surfaces.append(piece.replace(SPACE, " ").encode())
+                surfaces.append(self._plain(piece))
         self.is_byte = np.isin(np.arange(size), self.byte_ids)
-        self.parts = self._cuts()
-        self.known = Remembered(self._encode_part)
-        self.fresh: list[tuple[str, bytes]] = []
-
-    def _cuts(self) -> re.Pattern:
-        """Cuts a text where no piece spans: before spaces, around line ends, between a word and its punctuation."""
-        if any("\n" in piece or SPACE in piece.lstrip(SPACE) for piece in self.ids):
-            return re.compile(r"(?s).+")
-        parts = f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n"
-        if not any(re.search(LETTER + PUNCTUATION, piece) for piece in self.ids):
-            parts = f"{SPACE}*{LETTER}+(?={PUNCTUATION})|{parts}"
-        return re.compile(parts)
-
-    def _encode_part(self, part: str) -> bytes:
+        self.surfaces = pa.array(surfaces, pa.large_binary())
+        self.known = Remembered(self._encode_parts)
+        self.cuts = np.ones((256, 256), dtype=bool)
+        self.cuts[:, 0x80:0xC0] = False  # within a character
+        for surface in map(self._plain, self.ids):
+            self.cuts[list(surface[:-1]), list(surface[1:])] = False
+
+    @staticmethod
+    def _plain(piece: str) -> bytes:
+        return piece.replace(SPACE, " ").encode()
+
+    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
+        """The ids of each part as 32-bit integers, checked against the library."""
+        texts = [part.decode().replace(" ", SPACE) for part in parts]
+        line_end = self.library.encode("\n")  # in front of a part it stands for the text before
+        encoded = []
+        for text, theirs in zip(texts, self.library.encode(["\n" + t for t in texts]), strict=True):
+            ids = self._merge(text)
+            if ids != theirs[len(line_end):]:
+                raise ValueError(f"encoding differs from the library for {text!r}")
+            encoded.append(np.array(ids, dtype=np.int32).tobytes())
+        return encoded
+
+    def _merge(self, part: str) -> list[int]:
         symbols: list[str] = list(part)
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
@@ -106,31 +115,23 @@ class PieceCodec:
             if symbol:
                 i = self.ids.get(symbol)
                 ids.extend([i] if i is not None else self.byte_ids[list(symbol.encode())].tolist())
-        encoded = np.array(ids, dtype=np.int32).tobytes()
-        self.fresh.append((part, encoded))
-        return encoded
+        return ids
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; null and empty texts have none."""
+        texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), SPACE, " ")
+        front = pc.if_else(pc.equal(texts, ""), "", " ").cast(pa.large_string())
+        return encode_parts(pc.binary_join_element_wise(front, texts, pa.scalar("", pa.large_string())),
+                            self.cuts, self.known)
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of one text as 32-bit integers; null and empty texts have none."""
-        if not text:
-            return np.zeros(0, dtype=np.int32)
-        marked = SPACE + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, self.parts.findall(marked))), dtype=np.int32)
-
-    def decode(self, ids: list[int] | None) -> str:
-        """The text of ids, without the space that encoding puts in front."""
-        raw = b"".join(map(self.surfaces.__getitem__, ids or ()))
-        return raw.decode("utf-8", "piece-bytes").removeprefix(" ")
-
-    def check_fresh(self) -> None:
-        """Compare the parts encoded since the last call with the library's result for them."""
-        line_end = self.library.encode("\n")
-        for start in range(0, len(self.fresh), 10_000):
-            some = self.fresh[start:start + 10_000]
-            for (part, own), theirs in zip(some, self.library.encode(["\n" + part for part, _ in some]), strict=True):
-                if np.frombuffer(own, dtype=np.int32).tolist() != theirs[len(line_end):]:
-                    raise ValueError(f"encoding differs from the library for {part!r}")
-        self.fresh.clear()
+    def decode(self, ids: pa.ListArray) -> Iterator[str]:
+        """The text of each array of ids, without the space that encoding puts in front."""
+        ids = ids.fill_null([])
+        surfaces = self.surfaces.take(ids.flatten())
+        raw = memoryview(surfaces.buffers()[2] or b"")
+        places = np.frombuffer(surfaces.buffers()[1], dtype=np.int64)[np.cumsum([0, *pc.list_value_length(ids).to_pylist()])]
+        for a, b in pairwise(places.tolist()):
+            yield str(raw[a:b], "utf-8", "piece-bytes").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)
@@ -152,8 +153,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(model)
         for batch in batches:
-            encoded = [codec.encode(t) for t in strings(batch)]
-            codec.check_fresh()
+            encoded = list(codec.encode(batch))
             ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([*encoded, np.zeros(0, np.int32)]))
 
@@ -167,6 +167,6 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(model)
         for batch in batches:
-            yield pa.array([codec.decode(row.as_py()) for row in batch], pa.string())
+            yield pa.array(list(codec.decode(batch)), pa.string())
 
     return decode(ids)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 
 LOWER_ASCII = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 #: Rows turned into Python strings at a time, so that a batch never exists twice in full.
 ROWS_AT_ONCE = 256
+#: Bytes of text that are cut into parts at a time; a longer text is cut whole.
+BYTES_AT_ONCE = 8_000_000
 
 
 def strings(column: pa.Array) -> Iterator[str | None]:
@@ -18,23 +22,50 @@ def strings(column: pa.Array) -> Iterator[str | None]:
         yield from column.slice(start, ROWS_AT_ONCE).to_pylist()
 
 
-class Remembered(dict):
-    """A mapping that computes missing values and keeps about `limit` of those used last.
+class Remembered:
+    """Computes values for lists of keys and keeps between one and two times `limit` of those used last."""
+
+    def __init__(self, compute: Callable[[list], list], limit: int = 300_000):
+        self.compute, self.limit = compute, limit
+        self.younger: dict = {}
+        self.older: dict = {}
+
+    def values(self, keys: list) -> list:
+        """The value of every key; missing ones are computed together."""
+        missing = [k for k in keys if k not in self.younger]
+        new = [k for k in missing if k not in self.older]
+        self.younger.update((k, self.older[k]) for k in missing if k in self.older)
+        self.younger.update(zip(new, self.compute(new), strict=True))
+        found = [self.younger[k] for k in keys]
+        if len(self.younger) > self.limit:
+            self.older, self.younger = self.younger, {}
+        return found
 
-    Two generations: when the younger is full it becomes the older one, and a
-    value found there moves back to the younger.
-    """
 
-    def __init__(self, compute: Callable, limit: int = 300_000):
-        super().__init__()
-        self.compute, self.limit, self.older = compute, limit, {}
-
-    def __missing__(self, key):
-        value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
-        if len(self) >= self.limit:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
-        return value
+def encode_parts(texts: pa.Array, cuts: np.ndarray, known: Remembered) -> Iterator[np.ndarray]:
+    """The token ids of each text, put together from those of its parts; null and empty texts have none.
+
+    `cuts[a, b]` tells that no token spans bytes a and b when they are
+    neighbours: texts are cut there. Each distinct part is looked up once for
+    some megabytes of text, in `known`, which maps the bytes of a part to
+    those of its 32-bit ids.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    stops = np.searchsorted(offsets, np.arange(offsets[0] + BYTES_AT_ONCE, offsets[-1], BYTES_AT_ONCE))
+    for first, last in pairwise(np.unique([0, *stops, len(texts)])):
+        rows = offsets[first:last + 1] - offsets[first]
+        data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[offsets[first]:offsets[last]]
+        begins = np.ones(len(data) + 1, dtype=bool)
+        begins[1:-1] = cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        begins[rows] = True
+        places = np.flatnonzero(begins).astype(np.int32)
+        parts = pa.Array.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(data)])
+        parts = parts.dictionary_encode()
+        values = known.values(parts.dictionary.to_pylist())
+        ends = np.cumsum([0, *map(len, values)]) // 4
+        ids = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(values), dtype=np.int32))
+        found = ids.take(parts.indices)
+        tokens = found.values.to_numpy()
+        for a, b in pairwise(found.offsets.to_numpy()[np.searchsorted(places, rows)].tolist()):
+            yield tokens[a:b]

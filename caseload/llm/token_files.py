@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,36 +26,42 @@ from tokenizers import Tokenizer
 
 from caseload.llm.range_coder import Block, FrequencyTable, decode, encode
 from caseload.llm.staging import stage
-from caseload.llm.texts import Remembered, strings
+from caseload.llm.texts import Remembered, encode_parts
 
 #: A block ends with the document that takes it past this many tokens.
 BLOCK_TOKENS = 1 << 20
-#: The tokenizer treats what white space parts, and a word before ASCII punctuation, on its own.
-CHUNKS = re.compile(r"[^\W\d_]+(?=[!-/:-@\[-`{-~])|[^ \n\t\r]+")
+LETTERS, DIGITS, SPACES = map(list, (string.ascii_letters.encode(), string.digits.encode(), b" \t\n\r"))
+SIGNS = list(string.punctuation.encode())
 
 PLACE = "shard int, block int, first bigint, doc_ids array<bigint>, lengths array<bigint>"
 BLOCKS = f"{PLACE}, n_tokens bigint, lanes int, stream binary, checkpoints binary, checksum bigint"
 
 
 class WordTokenizer:
-    """A tokenizers-library vocabulary whose results do not cross white space; remembers recurring words."""
+    """A tokenizers-library vocabulary of words, single digits and runs of signs; remembers recurring parts."""
 
     def __init__(self, vocabulary: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_buffer(vocabulary)
-        self.known = Remembered(self._encode)
-
-    def _encode(self, chunk: str) -> bytes:
-        found = self.library.encode_batch_fast([chunk], add_special_tokens=False)[0]
-        return np.array(found.ids, dtype=np.uint32).tobytes()
-
-    def encode(self, text: str | None, end_id: int) -> np.ndarray:
-        """The text's ids as unsigned 32-bit integers, with the end id behind them."""
-        text = text or ""
-        if text.isascii() and "<|" not in text:
-            text = text.lower()  # as the tokenizer does; special tokens and other scripts are left to it
-        ids = b"".join(map(self.known.__getitem__, CHUNKS.findall(text)))
-        return np.frombuffer(ids + np.uint32(end_id).tobytes(), dtype=np.uint32)
+        self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self.known = Remembered(self._encode_parts)
+        self.cuts = np.zeros((256, 256), dtype=bool)
+        self.cuts[:, SPACES] = True
+        ascii_text = LETTERS + DIGITS + SIGNS
+        for before, after in ((DIGITS, ascii_text), (ascii_text, DIGITS), (LETTERS, SIGNS), (SIGNS, LETTERS)):
+            self.cuts[np.ix_(before, after)] = True
+        self.cuts[ord("'"), LETTERS] = False  # endings such as 's are tokens
+
+    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
+        found = self.library.encode_batch_fast([part.decode() for part in parts], add_special_tokens=False)
+        return [np.array(f.ids, dtype=np.int32).tobytes() for f in found]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; those with special tokens go to the library whole."""
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, "|".join(map(re.escape, self.special)) or "$^")
+        for k, ids in enumerate(encode_parts(pc.if_else(whole, "", texts), self.cuts, self.known)):
+            yield np.frombuffer(self._encode_parts([texts[k].as_py().encode()])[0], np.int32) if whole[k].as_py() else ids
 
 
 @lru_cache(maxsize=2)
@@ -79,9 +87,9 @@ def _gather(docs: DataFrame, vocabulary: bytes, end_id: int) -> DataFrame:
                                               ["shard", "block", "first", "doc_ids", "lengths", "tokens"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), strings(batch.column(1)), strict=True):
+            for doc_id, encoded in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1)), strict=True):
                 ids.append(doc_id)
-                tokens.append(tokenizer.encode(text, end_id))
+                tokens.append(np.append(encoded, np.int32(end_id)))
                 held += len(tokens[-1])
                 if held >= BLOCK_TOKENS:
                     yield block()

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -25,13 +26,25 @@ def codec():
     return pieces.PieceCodec(pieces.read_model(path("piece_bpe_32k.model")))
 
 
+@pytest.fixture(scope="module")
+def words():
+    return token_files.WordTokenizer(pieces.read_model(path("word_bpe_49k.json")))
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.characters(blacklist_categories=["Cs"]) | st.sampled_from(" \nabehtin.,▁"), max_size=60))
 def test_pieces_equal_the_library(codec, text):
-    ids = codec.encode(text).tolist()
+    ids = next(codec.encode(pa.array([text]))).tolist()
     assert ids == codec.library.encode(text)
-    assert codec.decode(ids) == codec.library.decode(ids)
-    codec.check_fresh()
+    assert next(codec.decode(pa.array([ids], pa.list_(pa.int32())))) == codec.library.decode(ids)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.characters(blacklist_categories=["Cs"]) | st.sampled_from(" \n\tabstT'09.,(_-\u0301\u0338é"),
+                        max_size=60)))
+def test_words_equal_the_library(words, texts):
+    assert [ids.tolist() for ids in words.encode(pa.array(texts, pa.string()))] == [
+        words.library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_piece_columns(spark):

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import codecs
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 
@@ -74,7 +74,7 @@ class PieceCodec:
     def _plain(piece: str) -> bytes:
         return piece.replace(SPACE, " ").encode()
 
-    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
+    def _encode_parts(self, parts: Sequence[bytes]) -> list[bytes]:
         """The ids of each part as 32-bit integers, checked against the library."""
         texts = [part.decode().replace(" ", SPACE) for part in parts]
         line_end = self.library.encode("\n")  # in front of a part it stands for the text before

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,9 @@ LOWER_ASCII = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopq
 #: Rows turned into Python strings at a time, so that a batch never exists twice in full.
 ROWS_AT_ONCE = 256
 #: Bytes of text that are cut into parts at a time; a longer text is cut whole.
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 4_000_000
+#: New keys whose values are computed together.
+KEYS_AT_ONCE = 5_000
 
 
 def strings(column: pa.Array) -> Iterator[str | None]:
@@ -25,17 +27,18 @@ def strings(column: pa.Array) -> Iterator[str | None]:
 class Remembered:
     """Computes values for lists of keys and keeps between one and two times `limit` of those used last."""
 
-    def __init__(self, compute: Callable[[list], list], limit: int = 300_000):
+    def __init__(self, compute: Callable[[Sequence], list], limit: int = 200_000):
         self.compute, self.limit = compute, limit
         self.younger: dict = {}
         self.older: dict = {}
 
     def values(self, keys: list) -> list:
-        """The value of every key; missing ones are computed together."""
+        """The value of every key; missing ones are computed some thousands at a time."""
         missing = [k for k in keys if k not in self.younger]
         new = [k for k in missing if k not in self.older]
         self.younger.update((k, self.older[k]) for k in missing if k in self.older)
-        self.younger.update(zip(new, self.compute(new), strict=True))
+        for some in batched(new, KEYS_AT_ONCE):
+            self.younger.update(zip(some, self.compute(some), strict=True))
         found = [self.younger[k] for k in keys]
         if len(self.younger) > self.limit:
             self.older, self.younger = self.younger, {}

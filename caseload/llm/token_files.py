@@ -13,7 +13,7 @@ import os
 import re
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -52,7 +52,7 @@ class WordTokenizer:
             self.cuts[np.ix_(before, after)] = True
         self.cuts[ord("'"), LETTERS] = False  # endings such as 's are tokens
 
-    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
+    def _encode_parts(self, parts: Sequence[bytes]) -> list[bytes]:
         found = self.library.encode_batch_fast([part.decode() for part in parts], add_special_tokens=False)
         return [np.array(f.ids, dtype=np.int32).tobytes() for f in found]
 

@@ -129,8 +129,9 @@ class PieceCodec:
         ids = ids.fill_null([])
         surfaces = self.surfaces.take(ids.flatten())
         raw = memoryview(surfaces.buffers()[2] or b"")
-        places = np.frombuffer(surfaces.buffers()[1], dtype=np.int64)[np.cumsum([0, *pc.list_value_length(ids).to_pylist()])]
-        for a, b in pairwise(places.tolist()):
+        places = np.frombuffer(surfaces.buffers()[1], dtype=np.int64)
+        ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()])
+        for a, b in pairwise(places[ends].tolist()):
             yield str(raw[a:b], "utf-8", "piece-bytes").removeprefix(" ")
 
 

@@ -61,7 +61,9 @@ class WordTokenizer:
         texts = texts.fill_null("")
         whole = pc.match_substring_regex(texts, "|".join(map(re.escape, self.special)) or "$^")
         for k, ids in enumerate(encode_parts(pc.if_else(whole, "", texts), self.cuts, self.known)):
-            yield np.frombuffer(self._encode_parts([texts[k].as_py().encode()])[0], np.int32) if whole[k].as_py() else ids
+            if whole[k].as_py():
+                ids = np.frombuffer(self._encode_parts([texts[k].as_py().encode()])[0], np.int32)
+            yield ids
 
 
 @lru_cache(maxsize=2)

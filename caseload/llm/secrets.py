@@ -15,6 +15,8 @@ expected share of ordinary strings among the reported ones below a given rate.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -64,16 +66,25 @@ def _found(text: Column, kind: str, rank: int, pattern: str, least: int) -> Colu
     return F.when(F.regexp_like(text, pattern), F.aggregate(matches, start, add)["spans"]).otherwise(none)
 
 
-def _tail(z: Column) -> Column:
-    """The chance that a standard normal value exceeds z, by its logistic approximation."""
-    return 1 / (1 + F.exp(1.5976 * z + 0.070566 * z * z * z))
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """The body's result for a value that is computed once, however often the body uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _evidence(z: Column) -> Column:
+    """Minus the logarithm of the chance that a standard normal value exceeds z, by its logistic approximation.
+
+    It stays finite for any z, where the chance itself would round to zero.
+    """
+    return _with(z, lambda z: _with(1.5976 * z + 0.070566 * z * z * z, lambda odds: (
+        F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds))))))
 
 
 def randomness(value: Column) -> Column:
     """Minus the logarithm of the chance that an ordinary string looks as random as this one."""
     codes = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.instr(F.lit(ALPHABET), c))
 
-    def score(codes: Column) -> Column:
+    def uniformity(codes: Column) -> Column:
         n = F.size(codes).cast("double")
         size = F.when(F.regexp_like(value, F.lit("^[0-9]+$")), 10.0).when(
             F.regexp_like(value, F.lit("^([0-9a-f]+|[0-9A-F]+)$")), 16.0).when(
@@ -85,27 +96,35 @@ def randomness(value: Column) -> Column:
         pairs = n * (n - 1) / 2
         expected = size * (1 + (n - 1) * SAME_LETTER) - n
         spread = 2 * size / n * F.sqrt(pairs * SAME_LETTER * (1 - SAME_LETTER))
-        uniform = _tail((expected - chi_squared) / spread)
+        return _evidence((expected - chi_squared) / spread)
 
-        classes = F.transform(codes, lambda c: F.when(c <= 26, 0).when(c <= 52, 1).when(c <= 62, 2).otherwise(3))
-        last = F.size(codes) - 1
+    def changes(classes: Column) -> Column:
+        n, last = F.size(classes).cast("double"), F.size(classes) - 1
         runs = F.size(F.filter(F.zip_with(F.slice(classes, 1, last), F.slice(classes, 2, last), lambda a, b: a != b),
                                lambda changes: changes)).cast("double")
-        changing = _tail((runs - (n - 1) * OTHER_CLASS) / F.sqrt((n - 1) * OTHER_CLASS * (1 - OTHER_CLASS)))
+        return _evidence((runs - (n - 1) * OTHER_CLASS) / F.sqrt((n - 1) * OTHER_CLASS * (1 - OTHER_CLASS)))
 
-        # Strings of one class have no such correlation, and give no evidence.
-        mean = F.aggregate(classes, F.lit(0.0), lambda total, c: total + c) / n
+    def correlation(classes: Column, mean: Column) -> Column:
+        last = F.size(classes) - 1
         spread_of = F.aggregate(classes, F.lit(0.0), lambda total, c: total + (c - mean) * (c - mean))
         together = F.aggregate(
             F.zip_with(F.slice(classes, 1, last), F.slice(classes, 2, last), lambda a, b: (a - mean) * (b - mean)),
             F.lit(0.0), lambda total, product: total + product)
-        serial = F.when(spread_of > 0, _tail((CORRELATION - together / spread_of) * F.sqrt(n))).otherwise(1.0)
+        # Strings of one class have no such correlation, and give no evidence.
+        return _with(spread_of, lambda spread_of: F.when(spread_of > 0, _evidence(
+            (CORRELATION - together / spread_of) * F.sqrt(F.size(classes).cast("double")))).otherwise(0.0))
 
+    def by_class(classes: Column) -> Column:
+        mean = F.aggregate(classes, F.lit(0.0), lambda total, c: total + c) / F.size(classes)
+        return changes(classes) + _with(mean, lambda mean: correlation(classes, mean))
+
+    def score(codes: Column) -> Column:
+        classes = F.transform(codes, lambda c: F.when(c <= 26, 0).when(c <= 52, 1).when(c <= 62, 2).otherwise(3))
         # Fisher's sum of three logarithms, whose upper tail has a closed form.
-        total = -(F.log(uniform) + F.log(changing) + F.log(serial))
-        return total - F.log(1 + total + total * total / 2)
+        return _with(uniformity(codes) + _with(classes, by_class),
+                     lambda total: total - F.log(1 + total + total * total / 2))
 
-    return F.element_at(F.transform(F.array(codes), score), 1)
+    return _with(codes, score)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0.01) -> DataFrame:

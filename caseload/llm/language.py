@@ -9,6 +9,10 @@ per language separates its texts from all others.
 The map is linear in the n-grams that a text contains. So landmarks, map and
 regression multiply into one matrix of n-grams by languages, and a batch of
 texts is scored by one product with it.
+
+The scores of all languages add up to the same sum for any text, so even noise
+has a best language. What tells noise and other languages apart is the share
+of a text's n-grams that are common in any of the languages.
 """
 
 from __future__ import annotations
@@ -31,6 +35,9 @@ LONGEST = 3
 NO_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
 
+#: Distinct texts that a language must have before others can be found unlike them.
+LEAST_TEXTS = 20
+
 
 def grams_of(text: str | None) -> np.ndarray | None:
     """Which n-grams the text contains, as flags; None for a text without letters.
@@ -51,27 +58,80 @@ def grams_of(text: str | None) -> np.ndarray | None:
 
 @dataclass
 class LanguageModel:
-    """Languages, and the matrix and offsets that score a text's normalised n-gram flags."""
+    """Languages, and the matrix and offsets that score a text's normalised n-gram flags.
+
+    `common` flags the n-grams common in any of the languages; texts with a
+    share of them under their best language's `least_common` are like none.
+    """
 
     languages: list[str]
     weights: np.ndarray
     offsets: np.ndarray
+    common: np.ndarray
+    least_common: np.ndarray
+
+    def predict(self, texts: list[str | None], reject_unlike: bool = False) -> tuple[list[str], np.ndarray]:
+        """The best language of each text and its score from 0 to 1; `und` and 0 without letters.
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The best language of each text and its score from 0 to 1; `und` and 0 without letters."""
+        With `reject_unlike`, texts that are like none of the languages have `und` and 0 as well.
+        """
         flags = [grams_of(t) for t in texts]
         have = [i for i, f in enumerate(flags) if f is not None]
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         if have and self.languages:
             x = np.stack([flags[i] for i in have]).astype(np.float32)
-            x /= np.sqrt(x.sum(1, keepdims=True))
+            count = x.sum(1)
+            x /= np.sqrt(count)[:, None]
             margins = x @ self.weights + self.offsets
             scores[have] = np.clip((margins.max(1) + 1) / 2, 0, 1)
             for i, k in zip(have, margins.argmax(1), strict=True):
                 names[i] = self.languages[k]
+            if reject_unlike:
+                share = x @ self.common / np.sqrt(count)
+                # In a short text the share varies more by chance.
+                least = self.least_common[margins.argmax(1)]
+                for i in np.array(have)[share < least - 2 * np.sqrt(least * (1 - least) / count)]:
+                    names[i], scores[i] = UNKNOWN, 0.0
         return names, scores
 
 
+def _likeness(packed: dict[str, list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams common in any of the languages, and per language the share below which a text is like none.
+
+    The limit lies midway between the share of texts that took no part in
+    finding the common n-grams and that of texts whose language was left out,
+    but not above what nearly all of the former have. Languages with too few
+    distinct texts to measure this have a limit of zero.
+    """
+    draw = np.random.default_rng(2)
+    flags = {}
+    for name, rows in packed.items():
+        distinct = sorted(set(rows))
+        flags[name] = np.unpackbits(np.frombuffer(b"".join(distinct), np.uint8)).reshape(len(distinct), -1)[
+            draw.permutation(len(distinct))]
+
+    def common(texts: np.ndarray) -> np.ndarray:
+        return texts.sum(0, dtype=np.int64) >= max(2, len(texts) / 100)
+
+    def shares(texts: np.ndarray, known: np.ndarray) -> np.ndarray:
+        return texts @ known.astype(np.float32) / texts.sum(1, dtype=np.int64)
+
+    by_language = {name: common(texts) for name, texts in flags.items()}
+    everything = np.any(list(by_language.values()), axis=0)
+    measured = np.array([len(texts) >= LEAST_TEXTS for texts in flags.values()])
+    if not measured.any():
+        return everything, np.zeros(len(flags))
+    own, foreign = [], []
+    for name, texts in flags.items():
+        if len(texts) < LEAST_TEXTS:
+            continue
+        others = np.any([np.zeros_like(everything), *(c for n, c in by_language.items() if n != name)], axis=0)
+        own += [shares(texts[::2], others | common(texts[1::2])), shares(texts[1::2], others | common(texts[::2]))]
+        foreign.append(np.median(shares(texts, others)))
+    own = np.concatenate(own)
+    return everything, measured * min((np.median(own) + np.median(foreign)) / 2, np.quantile(own, 0.02))
+
+
 def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
                        per_language: int = 300, landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
     """Learn from about `per_language` whole texts of each language.
@@ -82,8 +142,9 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: s
     """
     rows = labelled.select(F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text")).dropna()
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    nothing = LanguageModel([], np.zeros((1 << BITS, 0)), np.zeros(0), np.zeros(1 << BITS), np.zeros(0))
     if not counts:
-        return LanguageModel([], np.zeros((1 << BITS, 0)), np.zeros(0))
+        return nothing
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     chosen = reduce(Column.__or__, [(F.col("label") == name) & (place < per_language / n)
                                     for name, n in counts.items()])
@@ -98,7 +159,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: s
     sample.sort()
     languages = sorted({r["label"] for r in sample})
     if not languages:
-        return LanguageModel([], np.zeros((1 << BITS, 0)), np.zeros(0))
+        return nothing
     x = np.unpackbits(np.frombuffer(b"".join(r["flags"] for r in sample), np.uint8)).reshape(len(sample), -1)
     x = x.astype(np.float32)
     x /= np.sqrt(x.sum(1, keepdims=True))
@@ -112,18 +173,26 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: s
     centred = features - center
     gram = centred.T @ centred + ridge * np.eye(len(center))
     solved = np.linalg.solve(gram, centred.T @ (targets - offset))
-    return LanguageModel(languages, (marks.T @ (nystrom @ solved)).astype(np.float32), offset - center @ solved)
+    common, least = _likeness({name: [r["flags"] for r in sample if r["label"] == name] for name in languages})
+    return LanguageModel(languages, (marks.T @ (nystrom @ solved)).astype(np.float32), offset - center @ solved,
+                         common.astype(np.float32), least)
 
 
-def predict_language(text: Column, model: LanguageModel) -> Column:
-    """struct(lang, score) per text; the score runs from 0 to 1. `und` and 0 for null texts and those without letters."""
+def predict_language(text: Column, model: LanguageModel, reject_unlike: bool = False) -> Column:
+    """struct(lang, score) per text; the score runs from 0 to 1. `und` and 0 for null texts and those without letters.
+
+    With `reject_unlike` they also stand for noise and for languages that the
+    model never saw: texts with few n-grams that are common in any of its
+    languages. A language learned from under LEAST_TEXTS distinct texts accepts
+    any text that it scores best.
+    """
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             names, scores = [], []
             for start in range(0, len(batch), 64):
-                some, values = model.predict(batch.slice(start, 64).to_pylist())
+                some, values = model.predict(batch.slice(start, 64).to_pylist(), reject_unlike)
                 names += some
                 scores += values.tolist()
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],

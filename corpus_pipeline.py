@@ -15,9 +15,6 @@ from caseload.llm import decontaminate, language, pieces, secrets, simhash
 from caseload.llm.queries import MOST_BITS, SHINGLE_WORDS, piece_model
 from caseload.llm.staging import stage
 
-#: Texts whose best language scores lower look like none of the languages.
-LEAST_LANGUAGE_SCORE = 0.2
-
 
 def rows(docs: DataFrame) -> DataFrame:
     """The documents as one column `row`, so that no column of theirs can clash with one that a stage adds."""
@@ -27,8 +24,8 @@ def rows(docs: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that resemble no known language; fill in missing languages."""
     model = language.fit_language_model(docs)
-    found = rows(docs).withColumn("found", language.predict_language(F.col("row.text"), model))
-    known = (F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
+    found = rows(docs).withColumn("found", language.predict_language(F.col("row.text"), model, reject_unlike=True))
+    known = F.col("found.lang") != language.UNKNOWN
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang"))
     return found.where(known).select(filled.alias("row")).select("row.*")
 

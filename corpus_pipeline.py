@@ -8,7 +8,6 @@ the folder that the cluster shares before the next stage reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from caseload.llm import decontaminate, language, pieces, secrets, simhash
@@ -31,16 +30,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates, and one of its repeated rows.
+    """Keep one row of every group of near-duplicates: that with the smallest id, or any if none has one.
 
-    Documents without an id cannot be told apart; one of them stays if no
-    member of their group has an id.
+    Rows are told apart by a key of their own, so that missing and repeated
+    ids neither join different texts nor part equal ones.
     """
-    groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MOST_BITS)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    first = W.partitionBy("row.doc_id").orderBy(F.xxhash64("row"))
-    return (rows(docs).join(kept, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_semi")
-            .withColumn("place", F.row_number().over(first)).where("place = 1").select("row.*"))
+    # Written once, as the numbers may differ when they are computed again.
+    keyed = stage(rows(docs).withColumn("number", F.monotonically_increasing_id()), "numbered")
+    key = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("id"), "number")
+    groups = simhash.near_duplicates(keyed.select(key.alias("key"), F.col("row.text").alias("text")),
+                                     SHINGLE_WORDS, MOST_BITS, id_col="key")
+    kept = groups.where("key = component_id").select(F.col("key.number").alias("number"))
+    return keyed.join(kept, "number", "left_semi").select("row.*")
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline
 
 
@@ -25,3 +27,15 @@ def test_stages_keep_clean_documents_and_handle_odd_rows(spark, tmp_path):
     assert texts[15] == "my [secret] is what they told me at the door of the house"
     last = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     assert all(r.n_tokens == len(r.ids) > 0 for r in last)
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    def text(seed):
+        return " ".join(random.Random(seed).choices(["ba", "ke", "lo", "mi", "nu", "ra", "so", "ti"], k=80))
+
+    rows = [(None, text(1)), (None, text(2)), (None, text(2)), (None, text(3)), (7, text(3)), (7, text(4)), (7, text(5)),
+            (5, text(5)), (8, text(4))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept if r.doc_id) == sorted([(text(3), 7), (text(4), 7), (text(5), 5)])
+    assert sorted(r.text for r in kept if r.doc_id is None) == sorted([text(1), text(2)])

@@ -4,7 +4,8 @@ Text that a vocabulary was made for needs few tokens. Noise, broken encodings
 and boilerplate show as short tokens, as bytes that no piece covers, or as few
 distinct tokens. What is usual differs between languages and with the length
 of a text, so every language has its own bands per length class, set by the
-quartiles over all of its texts.
+quartiles over its distinct texts: copies count once. Where a length class has
+few distinct texts, the bands of the whole language hold.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 #: Room that a band has at least beside its quartiles, so that equal texts do not make it a point.
 LEAST_ROOM = 0.02
+#: Distinct texts that a length class needs for bands of its own.
+LEAST_TEXTS = 20
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 FIELDS = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),
           "n_repeat_words": pa.int64(), "n_tokens": pa.int64(), "chars_per_token": pa.float64(),
@@ -72,9 +75,12 @@ def judge_fertility(docs: DataFrame, model: bytes, text_col: str = "text", langu
 
     base_failed marks texts of fewer than 20 words and those with over 30 % of
     their words in repeated windows. A text is kept if it passes that and no
-    measure leaves its band: the quartiles of its language and length class,
+    measure leaves its band: the quartiles of the distinct texts of its language and length class,
     widened by `width` times their distance, or by LEAST_ROOM if that is more. Too few characters per token, too
-    many bytes and too little entropy count as leaving. Texts without a
+    many bytes and too little entropy count as leaving. Length classes with under
+    LEAST_TEXTS distinct texts use the bands of the whole language. As entropy
+    grows with length, it must there be too little both as it is and as a share
+    of the most that the text's length allows. Texts without a
     language share a band. Null and empty texts fail.
     """
     @F.arrow_udf(f"struct<{','.join(f'{n}:{"bigint" if t == pa.int64() else "double"}' for n, t in FIELDS.items())}>")
@@ -88,19 +94,26 @@ def judge_fertility(docs: DataFrame, model: bytes, text_col: str = "text", langu
 
     others = [c for c in docs.columns if c != text_col and c not in FIELDS and c not in ("base_failed", "kept")]
     found = stage(docs.select(*others, F.coalesce(F.col(language_col).cast("string"), F.lit("")).alias("_language"),
-                              measured(text_col).alias("_measured"))
-                  .select(*others, "_language", "_measured.*")
+                              F.xxhash64(text_col).alias("_text"), measured(text_col).alias("_measured"))
+                  .select(*others, "_language", "_text", "_measured.*")
+                  .withColumn("_evenness", F.col("entropy") / F.log2(F.greatest("n_tokens", F.lit(2)).cast("double")))
                   .withColumn("_length", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))), "fertility")
 
-    bands = stage(found.groupBy("_language", "_length")
-                  .agg(*(F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"_{m}") for m in MEASURES)), "bands")
+    def quartiles(prefix: str) -> list[Column]:
+        return [F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{prefix}{m}") for m in (*MEASURES, "_evenness")]
+
+    distinct = found.select("_language", "_length", "_text", *MEASURES, "_evenness").distinct()
+    bands = stage(distinct.groupBy("_language", "_length").agg(F.count("*").alias("_texts"), *quartiles("_class_"))
+                  .join(distinct.groupBy("_language").agg(*quartiles("_all_")), "_language"), "bands")
 
     def outside(name: str, high: bool) -> Column:
-        low_quartile, high_quartile = F.col(f"_{name}")[0], F.col(f"_{name}")[1]
+        band = F.when(F.col("_texts") >= LEAST_TEXTS, F.col(f"_class_{name}")).otherwise(F.col(f"_all_{name}"))
+        low_quartile, high_quartile = band[0], band[1]
         room = F.greatest(width * (high_quartile - low_quartile), F.lit(LEAST_ROOM))
         return F.col(name) > high_quartile + room if high else F.col(name) < low_quartile - room
 
-    odd = outside("chars_per_token", False) | outside("byte_share", True) | outside("entropy", False)
+    little = outside("entropy", False) & ((F.col("_texts") >= LEAST_TEXTS) | outside("_evenness", False))
+    odd = outside("chars_per_token", False) | outside("byte_share", True) | little
     return (found.join(bands, ["_language", "_length"])
             .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & ~odd)

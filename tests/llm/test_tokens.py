@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caseload.llm import pieces, range_coder, token_files
+from caseload.llm import fertility, pieces, range_coder, token_files
 
 ODD = [None, "", " ", "  two  spaces ", "line\n\nend\t", "ﬁ ½ é 日本語 🙂", "▁mark <s> </s> <0x0A>", "\x00", "a" * 5000,
        "word's WORD, word. don't <|endoftext|>x", "́combining ​wide　space \x1cseparator"]
@@ -114,3 +114,24 @@ def test_empty_token_file(spark, tmp_path):
         token_files.write_token_file(spark.createDataFrame([], "doc_id bigint, text string"), str(tmp_path / "none"),
                                      file.read(), 2)
     assert token_files.read_token_file(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_copies_do_not_shape_the_bands(spark):
+    draw = random.Random(6)
+    common = ("the of and to in is that for it was on are as with his they at be this from have or by one had not but what "
+              "all were when we there can an your which their said if do will each about how up out them then she many "
+              "some so these would other into has more her two like him see time could no make than first been its").split()
+
+    def clean(count):
+        return " ".join(draw.choices(common, k=count))
+
+    # Noise made up for this test.
+    def noise(count):
+        return " ".join("".join(draw.choices("qxzjkv#%&0123456789", k=7)) for _ in range(count))
+
+    texts = [("clean", clean(draw.randint(150, 220))) for _ in range(60)]
+    texts += [("clean", clean(160))] * 200 + [("noise", noise(20))] * 200 + [("noise", noise(3000)), ("clean", clean(3000)),
+                                                                          ("clean", clean(24))]
+    docs = spark.createDataFrame([(kind, "en", text) for kind, text in texts], "kind string, lang string, text string")
+    found = fertility.judge_fertility(docs, pieces.read_model(path("piece_bpe_32k.model"))).collect()
+    assert {(r.kind, r.kept) for r in found} == {("clean", True), ("noise", False)}

@@ -11,9 +11,9 @@ without unions, the host's wrapper, such as
 
 The wrapper tells the article from its surroundings. Places in navigation,
 headers, footers, adverts and the like are left out, and so are texts that
-stay the same on every page of the host. The article is the element that the
-page marks as such, or else the deepest one that holds nearly all the text
-that is left.
+stay the same on every page of the host. The article is chosen page by page, as a host can have several
+templates: it is the element that the page marks as such, or else the deepest
+one that holds nearly all the text that is left, with the headings before it.
 """
 
 from __future__ import annotations
@@ -60,6 +60,10 @@ ARTICLE_TAGS = frozenset(["article", "main"])
 #: The place of text outside all elements.
 PAGE = "page"
 
+#: Elements that are parts of an article rather than hold one.
+PARTS = frozenset("blockquote dd dl dt figure li ol p pre table tbody thead tr ul".split())
+HEADING = re.compile(r"/h[1-6][^/]*$")
+
 #: Pages of a host that must agree on a text before it counts as part of the template.
 TEMPLATE_PAGES = 5
 #: Share of the text that is left that the article's element must hold where none is marked.
@@ -184,33 +188,43 @@ def _align_groups(streams: DataFrame, keys: list[str]) -> DataFrame:
     return streams.groupBy(*keys).applyInPandas(wrap, "host string, stream string")
 
 
-def article_places(wrapper: list[Item], texts: dict[str, int], constant: set[str]) -> list[str]:
-    """The places of the article's blocks, from a wrapper and the characters found at each place."""
+def open_places(wrapper: list[Item], constant: set[str]) -> list[str]:
+    """The places of a wrapper that can belong to an article."""
     places = {p for item in wrapper for p in re.sub(r"\(|\)\+|\?$", "", item).split(" ")}
-    inside = sorted(p for p in places if "!" not in p and p not in constant)
-    marked = Counter()
-    for place in inside:
-        steps = place.split("/")
-        for i, step in enumerate(steps):
-            if step.partition(".")[0] in ARTICLE_TAGS:
-                marked["/".join(steps[:i + 1])] += texts.get(place, 0)
+    return sorted(p for p in places if "!" not in p and p not in constant)
+
+
+def article_of(blocks: list[tuple[str, str]], inside: set[str]) -> list[str]:
+    """The texts of a page's article, from its blocks and the places that can belong to one."""
+    texts = Counter()
+    for place, text in blocks:
+        if place in inside:
+            texts[place] += len(text)
     # An article within the page's main part is the better mark of the two.
     for tag in ("article", "main"):
-        roots = [r for r in marked if r.rpartition("/")[2].partition(".")[0] == tag]
-        if roots:
-            return [p for p in inside if any(p == r or p.startswith(f"{r}/") for r in roots)]
-    total = sum(texts.get(p, 0) for p in inside)
+        marked = {p for p in texts if any(step.partition(".")[0] == tag for step in p.split("/"))}
+        if marked:
+            return [text for place, text in blocks if place in marked]
     holds = Counter()
-    for place in inside:
+    for place, chars in texts.items():
         steps = place.split("/")
         for i in range(1, len(steps)):  # a block's own element is no container
-            holds["/".join(steps[:i])] += texts.get(place, 0)
+            if steps[i - 1].partition(".")[0] not in PARTS:
+                holds["/".join(steps[:i])] += chars
+    total = sum(texts.values())
     root = max((r for r in holds if holds[r] >= ARTICLE_SHARE * total), key=lambda r: (r.count("/"), r), default=PAGE)
-    return [p for p in inside if p == root or p.startswith(f"{root}/")]
+    kept = [place in inside and (place == root or place.startswith(f"{root}/")) for place, _ in blocks]
+    # Headings that stand before the element belong to it, whatever is left out between them.
+    for i in range(kept.index(True) - 1 if True in kept else -1, -1, -1):
+        if blocks[i][0] in inside:
+            if not HEADING.search(blocks[i][0]):
+                break
+            kept[i] = True
+    return [text for (_, text), keep in zip(blocks, kept, strict=True) if keep]
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per host of pages (host, html): the wrapper as text and the places of its article.
+    """One row per host of pages (host, html): the wrapper as text and the places where articles can stand.
 
     Streams are counted once per host however many pages share them, and are
     aligned in groups, then group by group.
@@ -234,9 +248,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     seen = stage(pages.select("host", streams("html").alias("page")).select("host", "page.*"), "page-streams")
     slots = (seen.select("host", F.inline("slots")).groupBy("host", "place")
-             .agg(F.sum("chars").alias("chars"), F.count("*").alias("pages"),
-                  (F.min("text") == F.max("text")).alias("same")))
-    per_host = slots.groupBy("host").agg(F.collect_list(F.struct("place", "chars", "pages", "same")).alias("slots"))
+             .agg(F.count("*").alias("pages"), (F.min("text") == F.max("text")).alias("same")))
+    per_host = slots.groupBy("host").agg(F.collect_list(F.struct("place", "pages", "same")).alias("slots"))
     distinct = seen.select("host", "stream").distinct().withColumn("part", F.pmod(F.xxhash64("stream"), F.lit(GROUPS)))
     wrappers = _align_groups(_align_groups(distinct, ["host", "part"]), ["host"])
 
@@ -244,7 +257,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def places(stream, slots):
         varied = any(not s.same and s.pages >= TEMPLATE_PAGES for s in slots)
         constant = {s.place for s in slots if varied and s.same and s.pages >= TEMPLATE_PAGES}
-        return article_places(stream.split("\t"), {s.place: s.chars for s in slots}, constant)
+        return open_places(stream.split("\t"), constant)
 
     return (wrappers.join(per_host, "host")
             .select("host", F.translate("stream", "\t", " ").alias("wrapper"), places("stream", "slots").alias("places")))
@@ -267,7 +280,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
             texts = []
             for k, page in enumerate(strings(page_batch)):
                 inside = set(place_batch[k].as_py() or ())
-                texts.append("\n".join(text for place, text in blocks_of(page) if place in inside))
+                texts.append("\n".join(article_of(blocks_of(page), inside)))
             yield pa.array(texts, pa.string())
 
     # The table of wrappers is broadcast while its files are small, else both sides are shuffled by host.

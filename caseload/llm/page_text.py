@@ -11,7 +11,8 @@ without unions, the host's wrapper, such as
 
 The wrapper tells the article from its surroundings. Places in navigation,
 headers, footers, adverts and the like are left out, and so are texts that
-stay the same on every page of the host. The article is chosen page by page, as a host can have several
+stay the same on every page of the host, unless a page marks them as part of
+its article. The article is chosen page by page, as a host can have several
 templates: it is the element that the page marks as such, or else the deepest
 one that holds nearly all the text that is left, with the headings before it.
 """
@@ -64,7 +65,7 @@ PAGE = "page"
 PARTS = frozenset("blockquote dd dl dt figure li ol p pre table tbody thead tr ul".split())
 HEADING = re.compile(r"/h[1-6][^/]*$")
 
-#: Pages of a host that must agree on a text before it counts as part of the template.
+#: Pages of a host, with different articles, that must agree on a text before it counts as part of the template.
 TEMPLATE_PAGES = 5
 #: Share of the text that is left that the article's element must hold where none is marked.
 ARTICLE_SHARE = 0.8
@@ -188,6 +189,10 @@ def _align_groups(streams: DataFrame, keys: list[str]) -> DataFrame:
     return streams.groupBy(*keys).applyInPandas(wrap, "host string, stream string")
 
 
+def _in_article(place: str) -> bool:
+    return any(step.partition(".")[0] in ARTICLE_TAGS for step in place.split("/"))
+
+
 def open_places(wrapper: list[Item], constant: set[str]) -> list[str]:
     """The places of a wrapper that can belong to an article."""
     places = {p for item in wrapper for p in re.sub(r"\(|\)\+|\?$", "", item).split(" ")}
@@ -227,9 +232,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per host of pages (host, html): the wrapper as text and the places where articles can stand.
 
     Streams are counted once per host however many pages share them, and are
-    aligned in groups, then group by group.
+    aligned in groups, then group by group. Pages with the same longest text
+    count as copies of one page, which tell nothing about the template.
     """
-    @F.arrow_udf("struct<stream:string,slots:array<struct<place:string,chars:bigint,text:int>>>")
+    @F.arrow_udf("struct<stream:string,longest:int,slots:array<struct<place:string,chars:bigint,text:int>>>")
     def streams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import zlib
 
@@ -241,14 +247,17 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                 for place, text in blocks:
                     chars[place] += len(text)
                     texts[place] = zlib.crc32(text.encode("utf-8", "replace"), texts.get(place, 0))
+                longest = max((p for p in chars if "!" not in p), key=lambda p: (chars[p], p), default=None)
                 rows.append({"stream": "\t".join(fold([place for place, _ in blocks])),
+                             "longest": texts.get(longest, 0) >> 1,
                              "slots": [{"place": p, "chars": n, "text": texts[p] >> 1} for p, n in chars.items()]})
-            yield pa.array(rows, pa.struct([("stream", pa.string()), ("slots", pa.list_(pa.struct(
+            yield pa.array(rows, pa.struct([("stream", pa.string()), ("longest", pa.int32()), ("slots", pa.list_(pa.struct(
                 [("place", pa.string()), ("chars", pa.int64()), ("text", pa.int32())])))]))
 
     seen = stage(pages.select("host", streams("html").alias("page")).select("host", "page.*"), "page-streams")
-    slots = (seen.select("host", F.inline("slots")).groupBy("host", "place")
-             .agg(F.count("*").alias("pages"), (F.min("text") == F.max("text")).alias("same")))
+    slots = (seen.select("host", "longest", F.inline("slots")).groupBy("host", "place", "longest")
+             .agg(F.min("text").alias("least"), F.max("text").alias("most")).groupBy("host", "place")
+             .agg(F.count("*").alias("pages"), (F.min("least") == F.max("most")).alias("same")))
     per_host = slots.groupBy("host").agg(F.collect_list(F.struct("place", "pages", "same")).alias("slots"))
     distinct = seen.select("host", "stream").distinct().withColumn("part", F.pmod(F.xxhash64("stream"), F.lit(GROUPS)))
     wrappers = _align_groups(_align_groups(distinct, ["host", "part"]), ["host"])
@@ -256,7 +265,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     @F.udf("array<string>")
     def places(stream, slots):
         varied = any(not s.same and s.pages >= TEMPLATE_PAGES for s in slots)
-        constant = {s.place for s in slots if varied and s.same and s.pages >= TEMPLATE_PAGES}
+        constant = {s.place for s in slots
+                    if varied and s.same and s.pages >= TEMPLATE_PAGES and not _in_article(s.place)}
         return open_places(stream.split("\t"), constant)
 
     return (wrappers.join(per_host, "host")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.llm import decontaminate, fertility, language, page_text, pieces, secrets, simhash
+from caseload.llm import decontaminate, fertility, language, merkle, page_text, pieces, secrets, simhash
 from caseload.llm import token_files, toxicity
 from caseload.session import new_work_dir
 
@@ -122,3 +122,23 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle proof of every document, and whether it still leads to the root after some texts were altered.
+
+    The documents with an even checksum of their id are checked with all line
+    ends deleted from their text, as a careless copy of the table might.
+    """
+    docs = _read(spark, data_dir, "documents")
+    fields = [docs[c] for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = merkle.row_hash(*fields[:-1], F.translate("text", "\n", ""))
+    is_altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    leaves = docs.select("doc_id", "source", merkle.row_hash(*fields).alias("leaf"),
+                         F.when(is_altered, altered).alias("altered"))
+    proven = merkle.prove_rows(leaves, F.col("source"), F.col("doc_id"), F.col("leaf"))
+    siblings = F.transform("proof", lambda step: F.lower(F.hex(F.concat(step["left"], step["right"]))))
+    folded = merkle.fold_proof(F.coalesce("row.altered", "leaf"), F.col("proof"))
+    return (proven.withColumn("folded_root", folded)
+            .select("row.doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))

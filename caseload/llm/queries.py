@@ -12,11 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.llm import decontaminate, fertility, language, merkle, page_text, pieces, secrets, simhash
+from caseload.llm import decontaminate, fertility, language, merkle, page_text, passages, pieces, secrets, simhash
 from caseload.llm import token_files, toxicity
 from caseload.session import new_work_dir
 
 SHINGLE_WORDS, MOST_BITS = 4, 4
+#: Words that a passage must share with an earlier document to be removed.
+REPEAT_WORDS = 13
 #: The id that ends each document in token files.
 END_ID = 2
 TOXIC_FROM = 0.3
@@ -142,3 +144,10 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     return (proven.withColumn("folded_root", folded)
             .select("row.doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
                     "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document are left without the passages that earlier documents have."""
+    found = passages.remove_repeats(_read(spark, data_dir, "documents"), REPEAT_WORDS)
+    removed = F.aggregate("repeats", F.lit(0).cast("bigint"), lambda total, r: total + r["end"] - r["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("clean_text", 256).alias("kept_sha256"))

@@ -7,6 +7,7 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 LOWER_ASCII = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -24,6 +25,36 @@ def strings(column: pa.Array) -> Iterator[str | None]:
         yield from column.slice(start, ROWS_AT_ONCE).to_pylist()
 
 
+def chunks(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with some megabytes of text each, at least one row."""
+    sizes = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(batch):
+        before = sizes[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(sizes, before + BYTES_AT_ONCE, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def split_words(texts: pa.Array, replace: bytes | None = None) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, divided by ASCII white space, and where each text's words begin and end.
+
+    `replace` first maps every byte to another, as in bytes.translate; it must
+    leave those of characters beyond ASCII alone. Null texts have no words.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    if replace is not None and len(texts):
+        _, offsets, data = texts.buffers()
+        data = np.frombuffer(replace, dtype=np.uint8)[np.frombuffer(data or b"", dtype=np.uint8)]
+        texts = pa.Array.from_buffers(texts.type, len(texts), [None, offsets, pa.py_buffer(data)], offset=texts.offset)
+    lists = pc.ascii_split_whitespace(texts)
+    words = lists.flatten()
+    full = pc.not_equal(pc.binary_length(words), 0)
+    ends = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
+    offsets = lists.offsets.to_numpy()
+    return words.filter(full), ends[offsets - offsets[0]]
+
+
 class Remembered:
     """Computes values for lists of keys and keeps between one and two times `limit` of those used last."""
 

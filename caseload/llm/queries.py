@@ -12,13 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.llm import decontaminate, fertility, language, merkle, page_text, passages, pieces, secrets, simhash
-from caseload.llm import token_files, toxicity
+from caseload.llm import ball_search, decontaminate, fertility, language, merkle, page_text, passages, pieces
+from caseload.llm import secrets, simhash, token_files, toxicity
 from caseload.session import new_work_dir
 
 SHINGLE_WORDS, MOST_BITS = 4, 4
 #: Words that a passage must share with an earlier document to be removed.
 REPEAT_WORDS = 13
+BEST_DOCUMENTS = 10
 #: The id that ends each document in token files.
 END_ID = 2
 TOXIC_FROM = 0.3
@@ -151,3 +152,9 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = passages.remove_repeats(_read(spark, data_dir, "documents"), REPEAT_WORDS)
     removed = F.aggregate("repeats", F.lit(0).cast("bigint"), lambda total, r: total + r["end"] - r["start"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("clean_text", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return ball_search.rank_documents(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"),
+                                      BEST_DOCUMENTS, "item_id")

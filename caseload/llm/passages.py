@@ -99,27 +99,28 @@ def remove_repeats(docs: DataFrame, window_words: int, id_col: str = "doc_id", t
     no words.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Both joins below read the texts from one shuffle; a column that kept its name would part their plans.
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("content"))
     named = texts.where("id is not null")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (c for batch in batches for c in chunks(batch)):
-            found = Windows(chunk.column("text"), window_words)
+        for chunk in (c for batch in batches for c in chunks(batch, "content")):
+            found = Windows(chunk.column("content"), window_words)
             new = np.ones(len(found.row), dtype=bool)
             new[1:] = (found.anchor[1:] != found.anchor[:-1]) | (found.row[1:] != found.row[:-1])
             yield pa.record_batch([chunk.column("id").take(pa.array(found.row[new])), pa.array(found.anchor[new])],
                                   ["id", "anchor"])
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (c for batch in batches for c in chunks(batch)):
-            found = Windows(chunk.column("text"), window_words)
+        for chunk in (c for batch in batches for c in chunks(batch, "content")):
+            found = Windows(chunk.column("content"), window_words)
             shared = found.shared(chunk.column("alone"))
             yield pa.record_batch([chunk.column("id").take(pa.array(found.row[shared])), pa.array(found.anchor[shared]),
                                    pa.array(found.hash[shared])], ["id", "anchor", "window"])
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (c for batch in batches for c in chunks(batch)):
-            found = Windows(chunk.column("text"), window_words)
+        for chunk in (c for batch in batches for c in chunks(batch, "content")):
+            found = Windows(chunk.column("content"), window_words)
             shared = found.shared(chunk.column("alone"))
             shared = shared[chunk.column("id").is_valid().to_numpy(zero_copy_only=False)[found.row[shared]]]
             gone = _repeated(found, shared, chunk.column("first"), window_words)

@@ -89,3 +89,13 @@ def shift_date(c: ColumnOrName, years: int = 0, days: int = 0) -> Column:
 def date_from_parts(y: ColumnOrName, m: ColumnOrName, d: ColumnOrName) -> Column:
     """Date from year, month and day integers."""
     return F.make_date(_col(y), _col(m), _col(d))
+
+
+def quarter_number(year: ColumnOrName, quarter: ColumnOrName) -> Column:
+    """Consecutive number of a calendar quarter, so that differences count quarters."""
+    return (_col(year) * 4 + _col(quarter) - 1).cast("int")
+
+
+def quarter_of(c: ColumnOrName) -> Column:
+    """Consecutive number of the calendar quarter that contains a date."""
+    return quarter_number(F.year(_col(c)), F.quarter(_col(c)))

@@ -752,7 +752,73 @@ SELECT CAST(g AS INTEGER) AS bin, g / 10.0 AS bin_start, coalesce(c.n_people, 0)
   CASE WHEN coalesce(c.n_people, 0) >= 10 THEN c.n_people END AS shown_n
 FROM range(0, 10) t(g) LEFT JOIN c ON c.bin = t.g""")
 
+BENEFIT_EXHAUSTION_CURVE_SQL = _with(COHORT_CTE, """,
+people AS (
+  SELECT ssn, cohort, min(week_number) FILTER (WHERE last_payment_indicator = 1) AS exhausted_from
+  FROM repaired GROUP BY ssn, cohort
+),
+weeks AS (SELECT DISTINCT cohort, week_number FROM repaired WHERE week_number >= 1)
+SELECT w.cohort, w.week_number, count(*) AS cohort_size,
+  count(*) FILTER (WHERE p.exhausted_from <= w.week_number) AS n_exhausted,
+  count(*) FILTER (WHERE p.exhausted_from <= w.week_number) / count(*) AS exhausted_share
+FROM weeks w JOIN people p ON p.cohort = w.cohort GROUP BY w.cohort, w.week_number""")
+
+ALL_WAGES_CTE = COHORT_CTE + """,
+every_wage_row AS (
+  SELECT *, substr(empr_no, 1, 10) AS employer
+  FROM (SELECT * FROM wage_records UNION ALL BY NAME SELECT * FROM later_wage_records)
+  WHERE year = TRY_CAST(substr(file_period, 1, 4) AS INTEGER)
+    AND quarter = TRY_CAST(substr(file_period, 6, 1) AS INTEGER) AND ssn IS NOT NULL
+),
+every_wage AS (
+  SELECT year * 4 + quarter - 1 AS q, ssn, employer, max(wage) AS wage
+  FROM every_wage_row GROUP BY ALL
+  HAVING count(DISTINCT wage) + max(CASE WHEN wage IS NULL THEN 1 ELSE 0 END) = 1
+),
+covered AS (SELECT DISTINCT q FROM every_wage)"""
+
+WAGE_RECOVERY_AFTER_EXIT_SQL = _with(ALL_WAGES_CTE, """,
+people AS (
+  SELECT ssn, cohort, max(year(week_end_date) * 4 + quarter(week_end_date) - 1) AS last_q FROM members GROUP BY ssn, cohort
+)
+SELECT p.cohort, CAST(c.q - p.last_q AS INTEGER) AS quarters_after, count(*) AS n_people,
+  count(*) FILTER (WHERE (p.ssn, c.q) IN (SELECT (ssn, q) FROM every_wage WHERE wage > 0)) AS n_with_wages,
+  n_with_wages / n_people AS wage_share
+FROM people p JOIN covered c ON c.q > p.last_q GROUP BY 1, 2""")
+
+EARNINGS_AROUND_ENTRY_SQL = _with(ALL_WAGES_CTE, """,
+people AS (
+  SELECT ssn, cohort, min(year(entry_week) * 4 + quarter(entry_week) - 1) AS entry_q FROM repaired GROUP BY ssn, cohort
+),
+person_quarters AS (
+  SELECT p.cohort, c.q - p.entry_q AS distance, coalesce(e.earnings, 0) AS earnings
+  FROM people p CROSS JOIN covered c
+  LEFT JOIN (SELECT ssn, q, sum(wage) AS earnings FROM every_wage GROUP BY ssn, q) e ON e.ssn = p.ssn AND e.q = c.q
+)
+SELECT cohort, CAST(distance AS INTEGER) AS quarters_from_entry, count(*) AS n_people,
+  count(*) FILTER (WHERE earnings > 0) AS n_earning, CAST(sum(earnings) AS DOUBLE) / count(*) AS mean_earnings
+FROM person_quarters GROUP BY 1, 2""")
+
+WEEKLY_COUNT_COMPLETENESS_SQL = _with(ANALYSIS_CTE, f""",
+known AS (
+  SELECT social_security_number AS ssn, {_d('week_end_date', '%Y%m%d')} AS week_end_date,
+    min({_d('week', '%m%d%y')}) AS known_from
+  FROM claim_certifications GROUP BY 1, 2
+),
+late AS (
+  SELECT s.week_end_date, CAST(trunc(date_diff('day', s.week_end_date, k.known_from) / 7.0) AS INTEGER) AS weeks_late
+  FROM stock s LEFT JOIN known k ON k.ssn = s.ssn AND k.week_end_date = s.week_end_date
+)
+SELECT a.week_end_date, a.weeks_late, count(*) FILTER (WHERE b.weeks_late = a.weeks_late) AS n_new,
+  count(*) FILTER (WHERE b.weeks_late <= a.weeks_late) AS n_known, count(*) AS n_total, n_known / n_total AS known_share
+FROM (SELECT DISTINCT week_end_date, weeks_late FROM late WHERE weeks_late IS NOT NULL) a
+JOIN late b ON b.week_end_date = a.week_end_date GROUP BY 1, 2""")
+
 ORACLE_SQL = {
+    "benefit_exhaustion_curve": BENEFIT_EXHAUSTION_CURVE_SQL,
+    "wage_recovery_after_exit": WAGE_RECOVERY_AFTER_EXIT_SQL,
+    "earnings_around_entry": EARNINGS_AROUND_ENTRY_SQL,
+    "weekly_count_completeness": WEEKLY_COUNT_COMPLETENESS_SQL,
     "select_new_batches": SELECT_NEW_BATCHES_SQL,
     "standardize_claims": STANDARDIZE_CLAIMS_SQL,
     "dedupe_claim_weeks": DEDUPE_CLAIM_WEEKS_SQL,

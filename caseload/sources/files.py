@@ -71,6 +71,7 @@ AREA_SCHEMA = T.StructType([
 TABLE_SCHEMAS = {
     "claim_certifications": RAW_CLAIM_SCHEMA,
     "wage_records": RAW_WAGE_SCHEMA,
+    "later_wage_records": RAW_WAGE_SCHEMA,
     "occupation_codes": OCCUPATION_SCHEMA,
     "county_regions": REGION_SCHEMA,
     "industry_groups": INDUSTRY_SCHEMA,

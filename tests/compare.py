@@ -9,8 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["claim_certifications", "wage_records", "occupation_codes", "county_regions", "industry_groups",
-          "labor_force", "daily_spend", "county_areas"]
+TABLES = ["claim_certifications", "wage_records", "later_wage_records", "occupation_codes",
+          "county_regions", "industry_groups", "labor_force", "daily_spend", "county_areas"]
 
 
 def duckdb_views(data_dir: str) -> duckdb.DuckDBPyConnection:

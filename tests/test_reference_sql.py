@@ -9,7 +9,7 @@ from caseload.plans.reference_sql import ORACLE_SQL
 from tests.compare import compare, duckdb_views
 
 MODULES = [importlib.import_module(f"caseload.plans.{m}")
-           for m in ("loading", "cross_sections", "cohorts", "features", "evaluation")]
+           for m in ("loading", "cross_sections", "cohorts", "features", "evaluation", "outcomes")]
 
 
 def job(name):

@@ -43,12 +43,13 @@ def fuzzy_percentile(rows: DataFrame, value: str, by: Sequence[str], p: float =
                      entity: str = "ssn") -> DataFrame:
     """Mean of the percentiles p - spread and p + spread, with the people behind the values.
 
-    Null values are skipped and the support counts only people with a value.
+    Rows are one per entity and group, as in a week of the panel. Null values
+    are skipped and support nothing. Equal values are counted before anything
+    else, so that a group's rows never meet in one task.
     """
     lo, hi = round(p - spread, 10), round(p + spread, 10)
-    valued = rows.where(F.col(value).isNotNull())
-    agg = valued.groupBy(*by).agg(F.percentile(value, [lo, hi]).alias("__p"),
-                                  F.count_distinct(entity).alias("n_people"))
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(entity).alias("__n"))
+    agg = counts.groupBy(*by).agg(F.percentile(value, [lo, hi], F.col("__n")).alias("__p"), F.sum("__n").alias("n_people"))
     return (agg.withColumn("p45", F.col("__p")[0].cast("double"))
             .withColumn("p55", F.col("__p")[1].cast("double"))
             .withColumn("fuzzy_median", ((F.col("p45") + F.col("p55")) / 2).cast("double"))
@@ -57,9 +58,9 @@ def fuzzy_percentile(rows: DataFrame, value: str, by: Sequence[str], p: float =
 
 def support_counts(rows: DataFrame, by: Sequence[str], value: str | None = None, entity: str = "ssn",
                    min_n: int = MIN_N) -> DataFrame:
-    """Distinct entities behind each figure, counting only those with a value; `passes` flag."""
+    """Entities behind each figure, counting only those with a value; `passes` flag. Rows are one per entity and group."""
     ent = F.col(entity) if value is None else F.when(F.col(value).isNotNull(), F.col(entity))
-    return (rows.groupBy(*by).agg(F.count_distinct(ent).alias("n_support"))
+    return (rows.groupBy(*by).agg(F.count(ent).alias("n_support"))
             .withColumn("passes", F.col("n_support") >= min_n))
 
 

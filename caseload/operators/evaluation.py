@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.hashing import random_score
-from caseload.operators.ranking import global_rank
+from caseload.operators.ranking import global_rank, rank_within
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -90,6 +90,26 @@ def accuracy_at_k(table: DataFrame, k: float = 0.1, label: str = "label", score:
                     F.when(F.col("cutoff") > 0, F.col("__acc")).cast("double").alias("accuracy")))
 
 
+def compare_rankings(scores: DataFrame, k: float = 0.1, by: str = "model") -> DataFrame:
+    """Per model: n_test, cutoff, and accuracy, precision and recall at the top k share of its ranking.
+
+    All models are ranked in one pass. A prediction is 1 only above the score
+    at the cutoff. The three rates are null when the cutoff is 0, recall also
+    without any label 1.
+    """
+    ranked = rank_within(scores, by, score_order(), size_col="n_test").withColumn("cutoff", cutoff_for(F.col("n_test"), k))
+    top = F.col("rank") <= F.col("cutoff")
+    tops = ranked.groupBy(by, "n_test", "cutoff").agg(
+        F.sum(F.when(top, F.col("label")).otherwise(0)).alias("hits"), F.sum("label").alias("positives"),
+        F.max(F.when(F.col("rank") == F.col("cutoff"), F.col("score"))).alias("threshold"))
+    right = (F.col("score") > F.col("threshold")).cast("int") == F.col("label")
+    accuracy = (scores.join(F.broadcast(tops.select(by, "threshold")), by)  # a row per model
+                .groupBy(by).agg(F.avg(right.cast("double")).alias("accuracy")))
+    return tops.join(accuracy, by).select(
+        by, "n_test", "cutoff", "accuracy", _div(F.col("hits"), F.col("cutoff")).alias("precision"),
+        F.when(F.col("cutoff") > 0, _div(F.col("hits"), F.col("positives"))).alias("recall"))
+
+
 def baseline_comparison(scored: DataFrame, k: float = 0.1, seed: int = 42, label: str = "label",
                         entity: str = "ssn", model_table: DataFrame | None = None) -> DataFrame:
     """Precision at k for the model order, a seeded random order, and the base rate."""

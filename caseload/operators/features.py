@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions import codes, dates
@@ -48,6 +48,33 @@ def entity_snapshot(rows: DataFrame, groups: DataFrame, horizon: int = 13, age_f
                        F.col("wages_2019").cast("decimal(28,2)").alias("wages_2019"), "entry_week")
 
 
+#: Numeric features known at entry; spending lies four and eight weeks before the claim began.
+ENTRY_NUMBERS = ["age", "wages_2019", "weekly_benefit_amount", "first_pay", "spend_4", "spend_8"]
+
+
+def entry_features(rows: DataFrame, groups: DataFrame, weekly: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What is known of each person when they enter: a row per `by`, from their first weekly row alone.
+
+    Attributes are labelled as in `entity_snapshot`. Missing numbers become 0
+    beside a 0/1 column `<name>_missing`, so that nobody is left out. `weekly`
+    has a row per county and week. Later rows of a person change nothing.
+    """
+    attributes = [*SNAPSHOT_ATTRIBUTES, "weekly_benefit_amount", "total_pay", "week_end_date", "byr_start_week"]
+    people = rows.groupBy(*by).agg(F.min_by(F.struct(*attributes), "week_end_date").alias("first")).select(*by, "first.*")
+    for lag in (4, 8):
+        before = weekly.select("county_fips_code", F.date_add("week_end_date", 7 * lag).alias("byr_start_week"),
+                               F.col("avg_spend").alias(f"spend_{lag}"))
+        people = people.join(before, ["county_fips_code", "byr_start_week"], "left")
+    people = people.withColumns({
+        "age": dates.age_years("week_end_date", "birth_date"), "first_pay": F.col("total_pay"),
+        "occupation_code": F.coalesce("occupation_code", F.lit(codes.UNKNOWN_LABEL)),
+        **{c: codes.demographic_label(c) for c in codes.DEMOGRAPHIC_COLUMNS}})
+    people = industry_or_unknown(people, groups, "naics_code", "industry")
+    numbers = [value for c in ENTRY_NUMBERS for value in (
+        F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c), F.col(c).isNull().cast("int").alias(f"{c}_missing"))]
+    return people.select(*by, *codes.DEMOGRAPHIC_COLUMNS, "industry", "occupation_code", *numbers)
+
+
 def split_area_code(df: DataFrame, col: str, state: str, width: int = 5) -> DataFrame:
     """Zero-pad an area code to five digits, split state and county, keep one state."""
     fips = F.lpad(F.col(col).cast("string"), width, "0")
@@ -96,28 +123,50 @@ def lagged_features(people: DataFrame, weekly: DataFrame, anchors: Mapping[str,
     return people.join(per_area, [cohort, area], "inner")
 
 
+def group_means(df: DataFrame, col: str, by: str) -> DataFrame:
+    """The mean of each group's non-null values, as rows (by, group_mean), to fill missing ones with."""
+    return df.groupBy(by).agg(F.avg(col).cast("double").alias("group_mean"))
+
+
+def fill_group_mean(df: DataFrame, means: DataFrame, col: str, by: str, out: str) -> DataFrame:
+    """`col` as double `out`, missing values filled from `group_means`; for groups that are few, such as labels."""
+    return (df.join(F.broadcast(means), by, "left")
+            .withColumn(out, F.coalesce(F.col(col).cast("double"), F.col("group_mean"))).drop("group_mean"))
+
+
 def impute_group_mean(df: DataFrame, col: str, by: str, out: str) -> DataFrame:
     """Fill missing values with the mean of the row's group (pooled over all rows)."""
-    means = df.groupBy(by).agg(F.avg(col).cast("double").alias("__gm"))
-    return (df.join(means, by, "left")
-            .withColumn(out, F.coalesce(F.col(col).cast("double"), F.col("__gm")))
-            .withColumn("was_missing", F.col(col).isNull())
-            .drop("__gm"))
+    return fill_group_mean(df, group_means(df, col, by), col, by, out).withColumn("was_missing", F.col(col).isNull())
+
+
+def _moments(cols: Sequence[str]) -> list[Column]:
+    return [f(c).cast("double").alias(f"__{name}_{c}") for c in cols for name, f in (("m", F.avg), ("s", F.stddev_samp))]
+
+
+def _scaled(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    for c in cols:
+        sd = F.col(f"__s_{c}")
+        df = df.withColumn(f"{c}_scaled", F.when(sd > 0, (F.col(c).cast("double") - F.col(f"__m_{c}")) / sd))
+    return df.drop(*[f"__{name}_{c}" for c in cols for name in "ms"])
 
 
 def standardize_by(df: DataFrame, cols: Sequence[str], by: str = "cohort") -> DataFrame:
     """Z-scores within each group: (x - mean) / sample sd over the group's non-null values.
 
-    Group statistics form one row per group and are joined back (adaptive
-    execution broadcasts them when small); a zero or undefined sd gives null.
+    Groups are few, such as cohorts: their statistics, a row each, are
+    broadcast. A zero or undefined sd gives null.
     """
-    stats = df.groupBy(by).agg(*[F.avg(c).cast("double").alias(f"__m_{c}") for c in cols],
-                               *[F.stddev_samp(c).cast("double").alias(f"__s_{c}") for c in cols])
-    out = df.join(stats, by, "left")
-    for c in cols:
-        sd = F.col(f"__s_{c}")
-        out = out.withColumn(f"{c}_scaled", F.when(sd > 0, (F.col(c).cast("double") - F.col(f"__m_{c}")) / sd))
-    return out.drop(*[f"__m_{c}" for c in cols], *[f"__s_{c}" for c in cols])
+    return _scaled(df.join(F.broadcast(df.groupBy(by).agg(*_moments(cols))), by, "left"), cols)
+
+
+def fit_scales(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row with the mean and sample sd of each column's non-null values, to scale other rows with."""
+    return df.agg(*_moments(cols))
+
+
+def scale_like(df: DataFrame, scales: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Adds `<column>_scaled` by the means and deviations of `fit_scales`; a zero or undefined sd gives null."""
+    return _scaled(df.crossJoin(F.broadcast(scales)), cols)
 
 
 def dummy_counts(df: DataFrame, cols: Sequence[str], split: str = "split") -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from caseload.operators import cohort as C
 from caseload.operators import features as M
+from caseload.operators.crosswalks import attach_region
 from caseload.operators.relational import null_profile
 from caseload.plans import inputs as I
+from caseload.session import new_work_dir
 
 NUMERIC_FEATURES = ["age", "avg_total_pay", "avg_spend_1", "avg_spend_4", "avg_spend_8", "wages_2019"]
 CATEGORICAL_FEATURES = ["gender", "race", "ethnicity", "disability", "education", "industry", "occupation_code"]
@@ -119,6 +121,51 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.published(spark, data_dir, "training-table", TRAINING_INPUTS, build)
 
 
+FIRST_PAY_FEATURES = ["first_pay" if c == "avg_total_pay" else c for c in NUMERIC_FEATURES]
+
+
+def leak_free_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table with features that rest neither on later weeks nor on the test cohort.
+
+    Pay is that of the first week, and what fills and scales the features is
+    measured on the first cohort alone. These means and deviations are saved
+    beside the table, to prepare later entrants with.
+    """
+    root = new_work_dir(spark, "leak-free")
+    repaired = repaired_rows(spark, data_dir)
+    pay = repaired.groupBy("ssn", "cohort").agg(F.min_by("total_pay", "week_end_date").alias("first_pay"))
+    people = snapshot(spark, data_dir).join(pay, ["ssn", "cohort"])
+    M.group_means(people.where("cohort = 'cohort1'"), "wages_2019", "education").write.parquet(f"{root}/wage_means")
+    means = spark.read.parquet(f"{root}/wage_means")
+    rows = lagged(spark, data_dir, M.fill_group_mean(people, means, "wages_2019", "education", "wages_2019"))
+    M.fit_scales(rows.where("cohort = 'cohort1'"), FIRST_PAY_FEATURES).write.parquet(f"{root}/scales")
+    rows = M.scale_like(rows, spark.read.parquet(f"{root}/scales"), FIRST_PAY_FEATURES)
+    labels = C.duration_label(repaired, I.HORIZON, I.MIN_PERIODS)
+    rows.join(labels, ["ssn", "cohort"]).select(
+        "ssn", "cohort", "label", "entry_week", *CATEGORICAL_FEATURES, *[f"{c}_scaled" for c in FIRST_PAY_FEATURES]
+    ).write.parquet(f"{root}/table")
+    return spark.read.parquet(f"{root}/table")
+
+
+def regional_training_table(spark: SparkSession, data_dir: str, region: str = "Metro Core") -> DataFrame:
+    """The model table of one region, built from the weeks that people lived there and from nothing else.
+
+    The people of every region and cohort are counted and written beside it.
+    """
+    root = new_work_dir(spark, "regional-training")
+    rows = attach_region(I.cohort_rows(spark, data_dir, with_wages=True), I.table(spark, data_dir, "county_regions"))
+    C.cohort_size(rows, ["region", "cohort"]).write.parquet(f"{root}/people")
+    repaired = C.repair_entry(rows.where(F.col("region") == region))
+    people = M.entity_snapshot(repaired, I.table(spark, data_dir, "industry_groups"), I.HORIZON)
+    filled = M.impute_group_mean(people, "wages_2019", "education", "wages_2019")
+    scaled = M.standardize_by(lagged(spark, data_dir, filled), NUMERIC_FEATURES, "cohort")
+    labels = C.duration_label(repaired, I.HORIZON, I.MIN_PERIODS)
+    scaled.join(labels, ["ssn", "cohort"]).select(
+        "ssn", "cohort", "label", "entry_week", *CATEGORICAL_FEATURES, *[f"{c}_scaled" for c in NUMERIC_FEATURES]
+    ).write.parquet(f"{root}/table")
+    return spark.read.parquet(f"{root}/table")
+
+
 def dummy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """People per level of each categorical input and of the label, in training and test sets."""
     rows = training_table(spark, data_dir).withColumn(

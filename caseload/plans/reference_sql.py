@@ -814,7 +814,32 @@ SELECT a.week_end_date, a.weeks_late, count(*) FILTER (WHERE b.weeks_late = a.we
 FROM (SELECT DISTINCT week_end_date, weeks_late FROM late WHERE weeks_late IS NOT NULL) a
 JOIN late b ON b.week_end_date = a.week_end_date GROUP BY 1, 2""")
 
+_LEAK_FREE = ["age", "first_pay", "avg_spend_1", "avg_spend_4", "avg_spend_8", "wages_2019"]
+LEAK_FREE_TRAINING_TABLE_SQL = _with(FEATURE_CTE, f""",
+pay AS (
+  SELECT ssn, cohort, arg_min(struct_pack(pay := total_pay), week_end_date).pay AS first_pay FROM repaired GROUP BY ssn, cohort
+),
+means AS (SELECT education, CAST(avg(wages_2019) AS DOUBLE) AS mean FROM snapshot WHERE cohort = 'cohort1' GROUP BY 1),
+rows AS (
+  SELECT s.* EXCLUDE (wages_2019), coalesce(CAST(s.wages_2019 AS DOUBLE), m.mean) AS wages_2019, p.first_pay,
+    l.avg_spend_1, l.avg_spend_4, l.avg_spend_8, b.label
+  FROM snapshot s JOIN pay p ON p.ssn = s.ssn AND p.cohort = s.cohort JOIN lagged l ON l.ssn = s.ssn AND l.cohort = s.cohort
+  JOIN labels b ON b.ssn = s.ssn AND b.cohort = s.cohort LEFT JOIN means m ON m.education = s.education
+),
+scales AS (
+  SELECT {", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in _LEAK_FREE)} FROM rows WHERE cohort = 'cohort1'
+)
+SELECT ssn, cohort, label, entry_week, gender, race, ethnicity, disability, education, industry, occupation_code,
+  {", ".join(f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} END AS {c}_scaled" for c in _LEAK_FREE)}
+FROM rows CROSS JOIN scales""")
+
+REGIONAL_TRAINING_TABLE_SQL = _with(REGION_CTE, "," + _with(FEATURE_CTE, "SELECT * FROM training").removeprefix(
+    "WITH ").replace("AS entry_week FROM members)", "AS entry_week FROM members WHERE county_fips_code IN "
+                     "(SELECT county FROM county_region WHERE region = 'Metro Core'))"))
+
 ORACLE_SQL = {
+    "leak_free_training_table": LEAK_FREE_TRAINING_TABLE_SQL,
+    "regional_training_table": REGIONAL_TRAINING_TABLE_SQL,
     "benefit_exhaustion_curve": BENEFIT_EXHAUSTION_CURVE_SQL,
     "wage_recovery_after_exit": WAGE_RECOVERY_AFTER_EXIT_SQL,
     "earnings_around_entry": EARNINGS_AROUND_ENTRY_SQL,

@@ -108,12 +108,14 @@ def assert_publishable(df: DataFrame, counts: Sequence[str], min_n: int = MIN_N,
 
 
 def export_bundle(table: DataFrame, support: DataFrame, path: str, counts: Sequence[str],
-                  min_n: int = MIN_N, zero_ok: Sequence[str] = ()) -> None:
+                  min_n: int = MIN_N, zero_ok: Sequence[str] = (), shown: Column | None = None) -> None:
     """Write a table beside its supporting counts as CSV, after auditing the counts.
 
-    Nothing is written when the audit fails.
+    `shown` tells which supporting rows stand behind a figure that is shown;
+    the others, behind blanked figures, are written for the reviewer without an
+    audit. Nothing is written when the audit fails.
     """
-    assert_publishable(support, counts, min_n, zero_ok)
+    assert_publishable(support if shown is None else support.where(shown), counts, min_n, zero_ok)
     table.write.mode("errorifexists").csv(f"{path}/table", header=True, nullValue="NA")
     support.write.mode("errorifexists").csv(f"{path}/support", header=True, nullValue="NA")
 

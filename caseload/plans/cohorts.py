@@ -71,12 +71,12 @@ def publishable_exit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exit_curve_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the publishable regional curves beside their counts as CSV; refuse on a small figure."""
-    path = new_work_dir(spark, "exit-curve-export")
-    publishable_exit_curve(spark, data_dir).write.parquet(f"{path}/rows")
-    rows = spark.read.parquet(f"{path}/rows")
+    staged = new_work_dir(spark, "exit-curve")
+    publishable_exit_curve(spark, data_dir).write.parquet(staged)
+    rows = spark.read.parquet(staged)
     table = rows.select("region", "week_number", "stay_pct", "exit_pct")
     support = rows.select("region", "week_number", "claimant_count", "cohort_start_pop", "total_exits")
-    D.export_bundle(table, support, path, ["claimant_count", "cohort_start_pop", "total_exits"],
+    D.export_bundle(table, support, new_work_dir(spark, "exit-curve-export"), ["claimant_count", "cohort_start_pop", "total_exits"],
                     zero_ok=["total_exits"])
     return table
 

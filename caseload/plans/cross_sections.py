@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caseload.functions import codes
 from caseload.operators import cross_section as X
 from caseload.operators import disclosure as D
-from caseload.operators.crosswalks import attach_industry, attach_region, drop_unknown_industry
+from caseload.operators.crosswalks import attach_industry, attach_region, drop_unknown_industry, industry_major
+from caseload.operators.margins import protect_two_way
+from caseload.operators.ranking import percentiles_by_rank
 from caseload.operators.relational import join_null_safe, mean_or_null
 from caseload.plans import inputs as I
 from caseload.session import new_work_dir
@@ -213,10 +216,10 @@ def publishable_mean_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     support = pay_support_counts(spark, data_dir).select("week_end_date", "industry_group", "n_support")
     joined = join_null_safe(means, support, ["week_end_date", "industry_group"], "left")
     table = joined.withColumn("mean_pay", F.when(F.col("n_support") >= D.MIN_N, F.col("mean_pay")))
-    path = new_work_dir(spark, "mean-pay-export")
-    shown = table.where(F.col("mean_pay").isNotNull())
+    shown = F.col("n_support") >= D.MIN_N
     D.export_bundle(table.select("week_end_date", "industry_group", "mean_pay"),
-                    shown.select("week_end_date", "industry_group", "n_support"), path, ["n_support"])
+                    table.select("week_end_date", "industry_group", "n_support"),
+                    new_work_dir(spark, "mean-pay-export"), ["n_support"], shown=shown)
     return table.select("week_end_date", "industry_group", "mean_pay", "n_support")
 
 
@@ -232,14 +235,53 @@ def weekly_median_pay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publishable_weekly_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly demographic counts with small cells, and cells that would reveal them, hidden; exported with true counts."""
-    path = new_work_dir(spark, "demographics-export")
+    staged = new_work_dir(spark, "demographics")
     (D.secondary_suppression(weekly_claimants_by_demographic(spark, data_dir), ["week_end_date", "attribute"], "label")
-     .write.parquet(f"{path}/cells"))
-    cells = spark.read.parquet(f"{path}/cells")
-    D.assert_publishable(cells.where("status = 'shown'"), ["shown_n"])
+     .write.parquet(staged))
+    cells = spark.read.parquet(staged)
     table = cells.select("week_end_date", "attribute", "label", "shown_n", "status")
-    table.write.csv(f"{path}/table", header=True, nullValue="NA")
-    cells.select("week_end_date", "attribute", "label", "n_people").write.csv(f"{path}/support", header=True)
+    D.export_bundle(table, cells.select("week_end_date", "attribute", "label", "n_people", "status"),
+                    new_work_dir(spark, "demographics-export"), ["n_people"], shown=F.col("status") == "shown")
+    return table
+
+
+def publishable_region_industry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly claimants by region and industry with totals both ways, as far as no hidden count can be worked out.
+
+    The table is written with hidden counts blank, and the true counts apart
+    from it for the reviewer.
+    """
+    rows = attach_industry(_region_rows(spark, data_dir), I.table(spark, data_dir, "industry_groups"))
+    known = codes.not_in(industry_major("naics_code"), codes.UNKNOWN_INDUSTRY_CODES)
+    cells = X.period_counts(rows.withColumn("industry_group", F.when(known, F.col("industry_group"))),
+                            ["region", "industry_group"])
+    staged = new_work_dir(spark, "region-industry")
+    protect_two_way(cells.withColumnsRenamed({"week_end_date": "week", "industry_group": "industry"}), "week", "region",
+                    "industry").write.parquet(staged)
+    counts = spark.read.parquet(staged).withColumnsRenamed({"week": "week_end_date", "industry": "industry_group"})
+    table = counts.drop("n_people")
+    D.export_bundle(table, counts, new_work_dir(spark, "region-industry-export"), ["n_people"],
+                    shown=F.col("shown_n").isNotNull())
+    return table
+
+
+def benefit_replacement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of people's former weekly pay benefits replace per week: fuzzy quartiles, written with their support.
+
+    Every figure is the mean of the percentiles 5 points below and above it,
+    and is shown only where ten people or more stand behind it.
+    """
+    rows = X.cross_section(I.analysis_rows(spark, data_dir, with_wages=True), I.CROSS_SECTION_SINCE)
+    rates = rows.where("total_pay is not null and wages_2019 > 0").select(
+        "week_end_date", (F.col("total_pay") * 52 / F.col("wages_2019").cast("double")).alias("rate"))
+    found = percentiles_by_rank(rates, "rate", [0.2, 0.3, 0.45, 0.55, 0.7, 0.8], "week_end_date")
+    names, shown = ("fuzzy_q25", "fuzzy_median", "fuzzy_q75"), F.col("n_people") >= D.MIN_N
+    figures = [F.when(shown, (F.col("percentiles")[2 * i] + F.col("percentiles")[2 * i + 1]) / 2).alias(name)
+               for i, name in enumerate(names)]
+    weeks = rows.select("week_end_date").distinct().join(found, "week_end_date", "left")
+    table = weeks.withColumn("n_people", F.coalesce("n", F.lit(0).cast("bigint"))).select("week_end_date", *figures, "n_people")
+    D.export_bundle(table.drop("n_people"), table.select("week_end_date", "n_people"),
+                    new_work_dir(spark, "replacement-rates-export"), ["n_people"], shown=shown)
     return table
 
 

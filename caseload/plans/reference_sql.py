@@ -837,7 +837,20 @@ REGIONAL_TRAINING_TABLE_SQL = _with(REGION_CTE, "," + _with(FEATURE_CTE, "SELECT
     "WITH ").replace("AS entry_week FROM members)", "AS entry_week FROM members WHERE county_fips_code IN "
                      "(SELECT county FROM county_region WHERE region = 'Metro Core'))"))
 
+BENEFIT_REPLACEMENT_RATES_SQL = _with(ANALYSIS_CTE, """,
+rates AS (
+  SELECT week_end_date, CASE WHEN wages_2019 > 0 THEN total_pay * 52 / CAST(wages_2019 AS DOUBLE) END AS rate FROM stock
+),
+q AS (
+  SELECT week_end_date, quantile_cont(rate, [0.2, 0.3, 0.45, 0.55, 0.7, 0.8]) AS p, count(rate) AS n_people
+  FROM rates GROUP BY 1
+)
+SELECT week_end_date, CASE WHEN n_people >= 10 THEN (p[1] + p[2]) / 2 END AS fuzzy_q25,
+  CASE WHEN n_people >= 10 THEN (p[3] + p[4]) / 2 END AS fuzzy_median,
+  CASE WHEN n_people >= 10 THEN (p[5] + p[6]) / 2 END AS fuzzy_q75, n_people FROM q""")
+
 ORACLE_SQL = {
+    "benefit_replacement_rates": BENEFIT_REPLACEMENT_RATES_SQL,
     "leak_free_training_table": LEAK_FREE_TRAINING_TABLE_SQL,
     "regional_training_table": REGIONAL_TRAINING_TABLE_SQL,
     "benefit_exhaustion_curve": BENEFIT_EXHAUSTION_CURVE_SQL,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from caseload.operators import ingest, keys, relational
 from caseload.operators.store import ClaimStore
 from caseload.session import new_work_dir
+from caseload.sources import files
 from tests.rows import person, raw_rows
 
 
@@ -163,3 +164,28 @@ def test_unreadable_week_is_set_aside_and_replaced_batches_count_as_loaded(spark
     assert [r.total_pay for r in panel] == [200]
     assert {r.batch_date for r in store.loaded_batches().collect()} == {dt.date(2020, 12, 26), dt.date(2021, 1, 2)}
     assert spark.read.parquet(store.path("unkeyed")).count() == 1
+
+
+def test_a_batch_without_usable_rows_is_loaded_once(spark, tmp_path):
+    store = ClaimStore(spark, str(tmp_path / "store"))
+    occupations = spark.createDataFrame([(35, "35")], "system_occ_code int, occupation_major_code string")
+    unusable = raw_rows(spark, [{"week": "041320", "week_end_date": "2020????"}])
+    for _ in range(2):
+        store.load_claims(unusable, occupations)
+    assert store.ledger().count() == 1 and store.panel() is None
+    assert spark.read.parquet(store.path("unkeyed")).count() == 1
+    assert store.load_claims(raw_rows(spark, [{"week": "040620"}]), occupations).count() == 1
+    later = raw_rows(spark, [{"week": "042020", "week_end_date": "none"}])
+    for _ in range(2):
+        assert store.load_claims(later, occupations).count() == 1
+    assert store.ledger().count() == 3 and spark.read.parquet(store.path("unkeyed")).count() == 2
+
+
+def test_typed_and_inferred_csv_round_trips(spark, tmp_path):
+    rows = spark.createDataFrame([("007", 1, 2.5), (None, None, None), ("a,b", 3, -1.0)], "code string, n int, x double")
+    files.write_csv(rows, str(tmp_path / "typed"))
+    typed = files.read_csv_typed(spark, str(tmp_path / "typed"), rows.schema)
+    assert sorted(map(str, typed.collect())) == sorted(map(str, rows.collect()))
+    inferred = files.read_csv_inferred(spark, str(tmp_path / "typed"))
+    assert dict(inferred.dtypes) == {"code": "string", "n": "int", "x": "double"}
+    assert sorted(map(str, inferred.collect())) == sorted(map(str, rows.collect()))

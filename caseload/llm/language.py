@@ -21,6 +21,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -191,8 +192,8 @@ def predict_language(text: Column, model: LanguageModel, reject_unlike: bool = F
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             names, scores = [], []
-            for start in range(0, len(batch), 64):
-                some, values = model.predict(batch.slice(start, 64).to_pylist(), reject_unlike)
+            for texts in batched(strings(batch), 64):
+                some, values = model.predict(texts, reject_unlike)
                 names += some
                 scores += values.tolist()
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],

@@ -27,7 +27,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseload.llm.texts import Remembered, encode_parts
+from caseload.llm.texts import Remembered, chunks, encode_parts
 
 SPACE = "▁"
 
@@ -171,3 +171,27 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
             yield pa.array(list(codec.decode(batch)), pa.string())
 
     return decode(ids)
+
+
+def round_trip(text: Column, model: bytes) -> Column:
+    """struct(ids, decoded) per text: its piece ids and the text decoded from them, as in the two functions above.
+
+    One Python worker does both for a few megabytes of text at a time, so that
+    a task holds the vocabulary once.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = codec_for(model)
+        for batch in batches:
+            found = []
+            for chunk in chunks(pa.record_batch([batch], ["text"])):
+                encoded = list(codec.encode(chunk.column("text")))
+                ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(ends, np.concatenate([*encoded, np.zeros(0, np.int32)]))
+                decoded = pa.array(list(codec.decode(ids)), pa.string())
+                found.append(pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"]))
+            yield pa.concat_arrays(found) if found else pa.array([], pa.struct(
+                [("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+
+    return both(text)

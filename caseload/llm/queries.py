@@ -67,11 +67,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document and the text decoded from them, as counts and digests."""
-    model = piece_model()
-    docs = _read(spark, data_dir, "documents").select("doc_id", pieces.encode_pieces(F.col("text"), model).alias("ids"))
-    return docs.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                       _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
-                       F.sha2(pieces.decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"))
+    found = _read(spark, data_dir, "documents").select(
+        "doc_id", pieces.round_trip(F.col("text"), piece_model()).alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("bigint").alias("n_tokens"),
+                        _digest(F.col("found.ids").cast("array<string>")).alias("ids_sha256"),
+                        F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

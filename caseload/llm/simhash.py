@@ -10,6 +10,11 @@ Of fingerprints with few differing bits, one half differs in at most half as
 many, so its 16 counts lie within distance two. Both then share a cell of
 the grid that is at most one step from each, and a join on those cells finds
 all such pairs. The join keeps only those that pass the exact bit count.
+
+A group of near copies would make a pair of any two of its members. So all
+fingerprints are first compared with the smallest of each of their cells, which
+ties such a group together with a few links for each member. The join then
+looks only for pairs from different groups.
 """
 
 from __future__ import annotations
@@ -74,20 +79,42 @@ def _grid_cells(prints: DataFrame) -> DataFrame:
 
     halves = F.array(F.col("print").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("print", 32))
     around = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(30), F.lit(2)), step))
-    return (prints.select("print", F.posexplode(F.transform(halves, counts)).alias("half", "counts"))
-            .select("print", "half", F.explode(F.concat(F.array("counts"), F.array_compact(around))).alias("cell")))
+    return (prints.select("print", "group", F.posexplode(F.transform(halves, counts)).alias("half", "counts"))
+            .select("print", "group", "half", F.explode(F.concat(F.array("counts"), F.array_compact(around))).alias("cell")))
 
 
-def linked_prints(prints: DataFrame, most_bits: int) -> DataFrame:
-    """Pairs (a, b), a < b, of distinct fingerprints `print` that differ in at most `most_bits` bits."""
+def _near(a: str, b: str, most_bits: int) -> Column:
     if most_bits > MOST_BITS:
         raise ValueError(f"the grid finds all pairs of up to {MOST_BITS} differing bits, not {most_bits}")
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= most_bits
+
+
+def linked_prints(prints: DataFrame, most_bits: int) -> DataFrame:
+    """Pairs (a, b), a < b, of distinct fingerprints `print` that differ in at most `most_bits` bits."""
+    return linked_groups(prints.withColumn("group", F.col("print")), most_bits).distinct()
+
+
+def linked_groups(prints: DataFrame, most_bits: int) -> DataFrame:
+    """The groups (a, b), a < b, of any two fingerprints of different `group` that differ in at most `most_bits` bits."""
     cells = _grid_cells(prints)
     a, b = cells.alias("a"), cells.alias("b")
-    near = F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= most_bits
     return (a.join(b, (F.col("a.half") == F.col("b.half")) & (F.col("a.cell") == F.col("b.cell"))
-                   & (F.col("a.print") < F.col("b.print")) & near)
-            .select(F.col("a.print").alias("a"), F.col("b.print").alias("b")).distinct())
+                   & (F.col("a.group") < F.col("b.group")) & _near("a.print", "b.print", most_bits))
+            .select(F.col("a.group").alias("a"), F.col("b.group").alias("b")))
+
+
+def links_within_cells(prints: DataFrame, most_bits: int) -> DataFrame:
+    """Pairs (a, b) of a fingerprint and the smallest one of a cell, if they differ in at most `most_bits` bits."""
+    cells = _grid_cells(prints.withColumn("group", F.col("print")))
+    least = cells.groupBy("half", "cell").agg(F.min("print").alias("least"), F.count("*").alias("prints")).where("prints > 1")
+    return (cells.join(least, ["half", "cell"]).where((F.col("print") != F.col("least")) & _near("print", "least", most_bits))
+            .select(F.col("least").alias("a"), F.col("print").alias("b")))
+
+
+def _roots(nodes: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
+    """`nodes` with the smallest node that each reaches over the edges, itself included, as column `name`."""
+    roots = connected_components(edges).select(F.col("node").alias(node), F.col("root").alias(name))
+    return nodes.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, most_bits: int,
@@ -103,11 +130,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int, most_bits: int,
     marked = stage(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("print")),
                    "fingerprints")
     first = stage(marked.groupBy("print").agg(F.min("id").alias("least")), "distinct-prints")
-    roots = connected_components(linked_prints(first.select("print"), most_bits))
-    linked = roots.withColumnRenamed("node", "print").join(first, "print")
-    least = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    # Fingerprints without a link keep the least id of their own rows.
-    named = (first.join(linked.join(least, "root").select("print", "component_id"), "print", "left")
-             .select("print", F.coalesce("component_id", "least").alias("component_id")))
+    grouped = stage(_roots(first, "print", links_within_cells(first.select("print"), most_bits), "group"), "print-groups")
+    joined = _roots(grouped, "group", linked_groups(grouped.select("print", "group"), most_bits), "root")
+    least = joined.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = joined.join(least, "root").select("print", "component_id")
     return marked.join(named, "print").select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"),
                                               "component_id")

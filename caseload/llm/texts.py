@@ -20,7 +20,11 @@ KEYS_AT_ONCE = 5_000
 
 
 def strings(column: pa.Array) -> Iterator[str | None]:
-    """The values of a string array, a few hundred at a time in Python's memory."""
+    """The values of a string array, a few hundred at a time in Python's memory.
+
+    What earlier batches took goes back to the system first: workers live long, and their batches vary in size.
+    """
+    pa.default_memory_pool().release_unused()
     for start in range(0, len(column), ROWS_AT_ONCE):
         yield from column.slice(start, ROWS_AT_ONCE).to_pylist()
 

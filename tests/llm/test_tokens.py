@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 import zlib
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caseload.llm import fertility, pieces, range_coder, token_files
+from caseload.llm import fertility, pieces, queries, range_coder, token_files
 
 ODD = [None, "", " ", "  two  spaces ", "line\n\nend\t", "ﬁ ½ é 日本語 🙂", "▁mark <s> </s> <0x0A>", "\x00", "a" * 5000,
        "word's WORD, word. don't <|endoftext|>x", "́combining ​wide　space \x1cseparator"]
@@ -135,3 +136,19 @@ def test_copies_do_not_shape_the_bands(spark):
     docs = spark.createDataFrame([(kind, "en", text) for kind, text in texts], "kind string, lang string, text string")
     found = fertility.judge_fertility(docs, pieces.read_model(path("piece_bpe_32k.model"))).collect()
     assert {(r.kind, r.kept) for r in found} == {("clean", True), ("noise", False)}
+
+
+def test_piece_digests_equal_those_of_the_library(spark, tmp_path):
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [None, "", " ", "one two", "one two", "é ▁ \n\ttabs\x00", "数学 and 🙂🙂", "word " * 250_000]
+    rows = [(i, text, "x", 1) for i, text in enumerate(texts)] + [(3, "again", None, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, found string, ids int").write.parquet(str(tmp_path / "documents.parquet"))
+
+    def row(doc_id, text, *_):
+        ids = library.encode(text or "")
+        return (doc_id, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                hashlib.sha256(library.decode(ids).encode()).hexdigest())
+
+    found = queries.document_pieces(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert sorted(map(tuple, found.collect())) == sorted(row(*r) for r in rows)

@@ -76,9 +76,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of benchmark items, how many of their words, and of which items."""
-    items = decontaminate.collect_items(_read(spark, data_dir, "benchmark"))
-    found = _read(spark, data_dir, "documents").select(
-        "doc_id", decontaminate.find_items(F.col("text"), items).alias("found"))
+    found = decontaminate.find_items(_read(spark, data_dir, "documents").select("doc_id", "text"),
+                                     _read(spark, data_dir, "benchmark"))
     return found.select("doc_id", "found.n_words", "found.n_hit",
                         F.size("found.items").cast("bigint").alias("n_items"),
                         _digest(F.col("found.items")).alias("items_sha256"),

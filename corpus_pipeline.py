@@ -45,9 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    items = decontaminate.collect_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = rows(docs).withColumn("found", decontaminate.find_items(F.col("row.text"), items))
+    """Drop documents that hold a passage of a benchmark item; those without text hold none and stay."""
+    found = decontaminate.find_items(rows(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row.text")
     return found.where("found.n_hit = 0").select("row.*")
 
 

@@ -36,18 +36,27 @@ LONGEST = 3
 NO_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
 
-#: Distinct texts that a language must have before others can be found unlike them.
-LEAST_TEXTS = 20
+#: Characters of a text whose n-grams are told apart together; more of them would set nearly every flag in
+#: languages with thousands of letters. Longer texts are scored part by part.
+PART_CHARS = 4_000
+#: Distinct texts at which a language's own limit for texts unlike it has half its weight.
+HALF_SURE = 5
 
 
-def grams_of(text: str | None) -> np.ndarray | None:
-    """Which n-grams the text contains, as flags; None for a text without letters.
+def parts_of(text: str | None) -> list[str]:
+    """The text's letters in parts of equal length; none for a text without letters.
 
     Capitals count as small letters, and everything between letters as one space.
     """
     letters = NO_LETTERS.sub(" ", text.lower()).strip() if text else ""
-    if not letters:
-        return None
+    if not any(map(str.isalpha, letters)):  # numerals such as fractions are no letters
+        return []
+    size = -(-len(letters) // -(-len(letters) // PART_CHARS))
+    return [letters[i:i + size] for i in range(0, len(letters), size)]
+
+
+def grams_of(letters: str) -> np.ndarray:
+    """Which n-grams a part of a text contains, as flags."""
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
     flags = np.zeros(1 << BITS, dtype=np.uint8)
     rolled = np.zeros(len(codes), dtype=np.uint64)
@@ -76,22 +85,28 @@ class LanguageModel:
 
         With `reject_unlike`, texts that are like none of the languages have `und` and 0 as well.
         """
-        flags = [grams_of(t) for t in texts]
-        have = [i for i, f in enumerate(flags) if f is not None]
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        if have and self.languages:
-            x = np.stack([flags[i] for i in have]).astype(np.float32)
-            count = x.sum(1)
-            x /= np.sqrt(count)[:, None]
-            margins = x @ self.weights + self.offsets
-            scores[have] = np.clip((margins.max(1) + 1) / 2, 0, 1)
-            for i, k in zip(have, margins.argmax(1), strict=True):
+        margins, common, count = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts)), np.zeros(len(texts))
+        parts = ((i, part, 1 / len(found)) for i, found in enumerate(map(parts_of, texts)) for part in found)
+        for some in batched(parts, 64) if self.languages else ():
+            rows, letters, shares = map(list, zip(*some, strict=True))
+            x = np.stack([grams_of(part) for part in letters]).astype(np.float32)
+            size = x.sum(1)
+            np.add.at(common, rows, x @ self.common)
+            np.add.at(count, rows, size)
+            x /= np.sqrt(size)[:, None]
+            np.add.at(margins, rows, (x @ self.weights + self.offsets) * np.array(shares)[:, None])
+        have = np.flatnonzero(count)
+        if len(have):
+            best = margins[have].argmax(1)
+            scores[have] = np.clip((margins[have].max(1) + 1) / 2, 0, 1)
+            for i, k in zip(have, best, strict=True):
                 names[i] = self.languages[k]
             if reject_unlike:
-                share = x @ self.common / np.sqrt(count)
                 # In a short text the share varies more by chance.
-                least = self.least_common[margins.argmax(1)]
-                for i in np.array(have)[share < least - 2 * np.sqrt(least * (1 - least) / count)]:
+                least = self.least_common[best]
+                unlike = common[have] / count[have] < least - 2 * np.sqrt(least * (1 - least) / count[have])
+                for i in have[unlike]:
                     names[i], scores[i] = UNKNOWN, 0.0
         return names, scores
 
@@ -101,8 +116,8 @@ def _likeness(packed: dict[str, list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
     The limit lies midway between the share of texts that took no part in
     finding the common n-grams and that of texts whose language was left out,
-    but not above what nearly all of the former have. Languages with too few
-    distinct texts to measure this have a limit of zero.
+    but not above what nearly all of the former have. The fewer distinct texts a
+    language has, the less of its n-grams is known, and the lower is its limit.
     """
     draw = np.random.default_rng(2)
     flags = {}
@@ -119,23 +134,20 @@ def _likeness(packed: dict[str, list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
     by_language = {name: common(texts) for name, texts in flags.items()}
     everything = np.any(list(by_language.values()), axis=0)
-    measured = np.array([len(texts) >= LEAST_TEXTS for texts in flags.values()])
-    if not measured.any():
-        return everything, np.zeros(len(flags))
+    sizes = np.array([len(texts) for texts in flags.values()])
     own, foreign = [], []
     for name, texts in flags.items():
-        if len(texts) < LEAST_TEXTS:
-            continue
         others = np.any([np.zeros_like(everything), *(c for n, c in by_language.items() if n != name)], axis=0)
         own += [shares(texts[::2], others | common(texts[1::2])), shares(texts[1::2], others | common(texts[::2]))]
         foreign.append(np.median(shares(texts, others)))
     own = np.concatenate(own)
-    return everything, measured * min((np.median(own) + np.median(foreign)) / 2, np.quantile(own, 0.02))
+    limit = min((np.median(own) + np.average(foreign, weights=sizes)) / 2, np.quantile(own, 0.02))
+    return everything, limit * sizes / (sizes + HALF_SURE)
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
                        per_language: int = 300, landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
-    """Learn from about `per_language` whole texts of each language.
+    """Learn from about `per_language` texts of each language, from one part of each very long one.
 
     The texts are those with the smallest hashes, so a repeated fit takes the
     same. Rows without a label or without letters teach nothing; without any
@@ -153,8 +165,8 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: s
     @F.arrow_udf("binary")
     def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            flags = [grams_of(t) for t in strings(batch)]
-            yield pa.array([None if f is None else np.packbits(f).tobytes() for f in flags], pa.binary())
+            parts = ((found, len(found) // 2) for found in map(parts_of, strings(batch)))
+            yield pa.array([np.packbits(grams_of(found[k])).tobytes() if found else None for found, k in parts], pa.binary())
 
     sample = rows.where(chosen).select("label", packed("text").alias("flags")).dropna().collect()
     sample.sort()
@@ -184,8 +196,7 @@ def predict_language(text: Column, model: LanguageModel, reject_unlike: bool = F
 
     With `reject_unlike` they also stand for noise and for languages that the
     model never saw: texts with few n-grams that are common in any of its
-    languages. A language learned from under LEAST_TEXTS distinct texts accepts
-    any text that it scores best.
+    languages. A language learned from few distinct texts accepts more.
     """
 
     @F.arrow_udf("struct<lang:string,score:double>")

@@ -1,8 +1,9 @@
 """Finds credentials in texts with built-in SQL functions only.
 
 Three patterns find assigned passwords and tokens, access key ids and long
-hexadecimal strings. Other long strings are tested for randomness. Each test
-compares a string with what ordinary words of its length would give:
+hexadecimal strings. Other long strings are tested for randomness, unless they
+are put together from words and numbers, as addresses, paths and names in code
+are. Each test compares a string with what ordinary words of its length would give:
 
 - uniformity: the chi-squared statistic over the alphabet of the string's
   encoding, which for random strings is lower than for words;
@@ -33,6 +34,10 @@ PATTERNS = {
 LEAST = {"assign": 6, "access": 20, "hex": 24}
 RANDOM = r"([A-Za-z0-9+/_=-]{20,})"
 
+#: What words and numbers joined by signs consist of, such as 2021, my, NewPost, parseURL and python3.
+WORDLIKE = r"^[a-z]{0,25}+(?:[A-Z]{1,5}+[a-z]{2,24}+)*+[A-Z]{0,25}+[0-9]{0,4}+$|^[0-9]+$"
+UUID = r"^(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+
 #: Places in this string are the values of characters; each class of characters stands together.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="
 #: Chance that two letters of an ordinary word agree, and that the next character is of another class.
@@ -127,6 +132,12 @@ def randomness(value: Column) -> Column:
     return _with(codes, score)
 
 
+def is_ordinary(value: Column) -> Column:
+    """Whether a string consists of words and numbers joined by signs, or is an id of the usual form."""
+    parts = F.split(value, F.lit("[-_/+=]+"))
+    return F.forall(parts, lambda part: F.regexp_like(part, F.lit(WORDLIKE))) | F.regexp_like(value, F.lit(UUID))
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0.01) -> DataFrame:
     """The documents with a column `secrets`, an array of (start, rank, end, kind, value) in order.
 
@@ -140,7 +151,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
                                          for rank, (kind, pattern) in enumerate(PATTERNS.items()))))
     scored = F.transform(
         F.filter(_found(text, "random", len(PATTERNS), RANDOM, 0),
-                 lambda s: ~F.exists("secrets", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))),
+                 lambda s: ~is_ordinary(s["value"]) & ~F.exists(
+                     "secrets", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))),
         lambda s: F.struct(s.alias("span"), F.floor(F.log2(F.length(s["value"]).cast("double"))).alias("class"),
                            F.floor(F.greatest(randomness(s["value"]), F.lit(0.0)) / STEP).alias("steps")))
     tested = stage(docs.withColumn("secrets", by_pattern).withColumn("_tested", scored), "secrets")

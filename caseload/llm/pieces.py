@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from caseload.llm.texts import Remembered, chunks, encode_parts
 
 SPACE = "▁"
+#: Parts of texts whose ids a Python worker keeps, which it does for as long as it lives.
+REMEMBERED = 50_000
 
 
 def _one_mark_per_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -64,7 +66,7 @@ class PieceCodec:
                 surfaces.append(self._plain(piece))
         self.is_byte = np.isin(np.arange(size), self.byte_ids)
         self.surfaces = pa.array(surfaces, pa.large_binary())
-        self.known = Remembered(self._encode_parts)
+        self.known = Remembered(self._encode_parts, REMEMBERED)
         self.cuts = np.ones((256, 256), dtype=bool)
         self.cuts[:, 0x80:0xC0] = False  # within a character
         for surface in map(self._plain, self.ids):
@@ -135,6 +137,12 @@ class PieceCodec:
             yield str(raw[a:b], "utf-8", "piece-bytes").removeprefix(" ")
 
 
+def _ids_of(codec: PieceCodec, texts: pa.Array) -> pa.ListArray:
+    encoded = list(codec.encode(texts))
+    ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*encoded, np.zeros(0, np.int32)]))
+
+
 @lru_cache(maxsize=2)
 def codec_for(model: bytes) -> PieceCodec:
     """The codec of a model, shared by all tasks that a Python worker runs, with what it remembers."""
@@ -154,9 +162,8 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(model)
         for batch in batches:
-            encoded = list(codec.encode(batch))
-            ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([*encoded, np.zeros(0, np.int32)]))
+            found = [_ids_of(codec, chunk.column("text")) for chunk in chunks(pa.record_batch([batch], ["text"]))]
+            yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return encode(text)
 
@@ -186,9 +193,7 @@ def round_trip(text: Column, model: bytes) -> Column:
         for batch in batches:
             found = []
             for chunk in chunks(pa.record_batch([batch], ["text"])):
-                encoded = list(codec.encode(chunk.column("text")))
-                ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(ends, np.concatenate([*encoded, np.zeros(0, np.int32)]))
+                ids = _ids_of(codec, chunk.column("text"))
                 decoded = pa.array(list(codec.decode(ids)), pa.string())
                 found.append(pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"]))
             yield pa.concat_arrays(found) if found else pa.array([], pa.struct(

@@ -97,7 +97,8 @@ def linked_prints(prints: DataFrame, most_bits: int) -> DataFrame:
 def linked_groups(prints: DataFrame, most_bits: int) -> DataFrame:
     """The groups (a, b), a < b, of any two fingerprints of different `group` that differ in at most `most_bits` bits."""
     cells = _grid_cells(prints)
-    a, b = cells.alias("a"), cells.alias("b")
+    # The cells are many times the fingerprints, by whose size Spark would judge them and send them to every executor.
+    a, b = cells.alias("a"), cells.hint("merge").alias("b")
     return (a.join(b, (F.col("a.half") == F.col("b.half")) & (F.col("a.cell") == F.col("b.cell"))
                    & (F.col("a.group") < F.col("b.group")) & _near("a.print", "b.print", most_bits))
             .select(F.col("a.group").alias("a"), F.col("b.group").alias("b")))
@@ -107,7 +108,7 @@ def links_within_cells(prints: DataFrame, most_bits: int) -> DataFrame:
     """Pairs (a, b) of a fingerprint and the smallest one of a cell, if they differ in at most `most_bits` bits."""
     cells = _grid_cells(prints.withColumn("group", F.col("print")))
     least = cells.groupBy("half", "cell").agg(F.min("print").alias("least"), F.count("*").alias("prints")).where("prints > 1")
-    return (cells.join(least, ["half", "cell"]).where((F.col("print") != F.col("least")) & _near("print", "least", most_bits))
+    return (cells.join(least.hint("merge"), ["half", "cell"]).where((F.col("print") != F.col("least")) & _near("print", "least", most_bits))
             .select(F.col("least").alias("a"), F.col("print").alias("b")))
 
 

@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ones, to the smallest node around it. Chains so shrink by a constant
     factor, and the passes end when every node hangs directly on its root. A
     pass makes no more edges than it was given, and only a sum of them reaches
-    the driver. Nodes without an edge do not appear; loops are ignored.
+    the driver, as all joins are shuffled. Nodes without an edge do not appear;
+    loops are ignored.
     """
     def both_ways(links: DataFrame) -> DataFrame:
         return links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -29,10 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while seen[0]:
         around = both_ways(links)
         least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = (around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = (around.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .where("a <> b").distinct())
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = (large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        small = (large.join(least.hint("merge"), "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
                  .where("a <> b").distinct())
         links = stage(small, "links")
         before, seen = seen, sums(links)

@@ -115,7 +115,7 @@ def links_within_cells(prints: DataFrame, most_bits: int) -> DataFrame:
 def _roots(nodes: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
     """`nodes` with the smallest node that each reaches over the edges, itself included, as column `name`."""
     roots = connected_components(edges).select(F.col("node").alias(node), F.col("root").alias(name))
-    return nodes.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
+    return nodes.join(roots.hint("merge"), node, "left").withColumn(name, F.coalesce(name, node))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, most_bits: int,
@@ -128,12 +128,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int, most_bits: int,
     any other. Repeated rows stay repeated; a null id is kept and never names
     a component unless all its ids are null. An empty table gives an empty one.
     """
+    # All tables here grow with the documents, but their files are small enough for Spark to build them on the driver.
     marked = stage(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("print")),
                    "fingerprints")
     first = stage(marked.groupBy("print").agg(F.min("id").alias("least")), "distinct-prints")
     grouped = stage(_roots(first, "print", links_within_cells(first.select("print"), most_bits), "group"), "print-groups")
     joined = _roots(grouped, "group", linked_groups(grouped.select("print", "group"), most_bits), "root")
     least = joined.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = joined.join(least, "root").select("print", "component_id")
-    return marked.join(named, "print").select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"),
+    named = joined.join(least.hint("merge"), "root").select("print", "component_id")
+    return marked.join(named.hint("merge"), "print").select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"),
                                               "component_id")

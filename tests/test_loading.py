@@ -42,6 +42,22 @@ def test_bad_week_rows_drop_and_sequences_leave_gaps(spark):
     assert rows[dt.date(2020, 4, 4)]["claim_sequence"] == 2
 
 
+def test_only_frequent_copies_are_counted_before_the_shuffle(spark):
+    raw = raw_rows(spark, [{}] * 5 + [{"total_pay": "1"}] * 2 + [{"total_pay": "2"}])
+    std = ingest.standardize_claims(raw, fingerprint=True)
+    found = ingest.count_frequent_copies(std, most=2).select("total_pay", "__copies").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (1, 1), (2, 1), (300, 5)]
+
+
+def test_whole_claims_are_shuffled_once(spark):
+    people = [{"social_security_number": person(i)} for i in range(20)]
+    rows = ingest.dedupe_claims(ingest.standardize_claims(raw_rows(spark, people), fingerprint=True))
+    assert len(rows.collect()) == 20
+    ran = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert [ln for ln in ran.splitlines() if "Exchange hashpartitioning" in ln and "__same" not in ln and "ssn" not in ln] == []
+    assert sum("Exchange hashpartitioning(ssn" in ln for ln in ran.splitlines()) == 1
+
+
 def test_standardize_keeps_every_row_and_parses(spark):
     raw = raw_rows(spark, [{"week_end_date": "19691231", "veteran_status": None, "claimant_county_resident": "7",
                             "city": "A" * 25, "total_pay": "x"}])

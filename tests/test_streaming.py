@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from caseload.operators import ingest
 from caseload.operators.store import ClaimStore
+from caseload.plans import streaming
 from caseload.session import new_work_dir
 from caseload.streaming.claims import stream_until_caught_up
 from tests.rows import person, raw_rows
@@ -34,3 +35,14 @@ def test_stream_resumes_and_matches_batch_load(spark):
     assert ledger == 4
     ids = streamed.groupBy("ssn").agg(F.count_distinct("ssn_id").alias("n")).where("n > 1").count()
     assert ids == 0
+
+
+def test_merges_do_not_grow_with_the_files_of_the_claims(spark, tmp_path):
+    weeks = ["040620", "041320", "042020", "010421"]
+    rows = [{"social_security_number": person(p), "week": w} for p in range(12) for w in weeks]
+    raw_rows(spark, rows).repartition(6).write.parquet(str(tmp_path / "claim_certifications.parquet"))
+    landing = streaming.land_batches(spark, str(tmp_path))
+    landed = spark.read.parquet(landing)
+    assert landed.count() == 48
+    assert len(landed.inputFiles()) == len(weeks)
+    assert streaming.files_at_once(spark, landing, 2) == 2

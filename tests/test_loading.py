@@ -58,6 +58,20 @@ def test_whole_claims_are_shuffled_once(spark):
     assert sum("Exchange hashpartitioning(ssn" in ln for ln in ran.splitlines()) == 1
 
 
+def test_load_attaches_keys_while_rows_lie_by_person(spark, monkeypatch):
+    plans = []
+    attach = keys.attach_keys
+
+    def noted(rows, key_map):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return attach(rows, key_map)
+
+    monkeypatch.setattr(keys, "attach_keys", noted)
+    panel = ClaimStore(spark, new_work_dir(spark, "store")).load_claims(raw_rows(spark, [{}]), occupations(spark))
+    assert panel.where("ssn_id is not null").count() == 1
+    assert len(plans) == 1 and "Exchange hashpartitioning(ssn" in plans[0]
+
+
 def test_standardize_keeps_every_row_and_parses(spark):
     raw = raw_rows(spark, [{"week_end_date": "19691231", "veteran_status": None, "claimant_county_resident": "7",
                             "city": "A" * 25, "total_pay": "x"}])
